@@ -62,3 +62,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialise(spark: SparkSession, df, job: str, name: str = "data"):
+    """Write ``df`` below the shared folder and read it back.
+
+    Cuts the lineage before iterative work (model fitting, repeated scans) so
+    every iteration reads compact Parquet instead of recomputing the plan,
+    and a lost executor recomputes from the written files.
+    """
+    path = os.path.join(run_dir(spark, job), name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
