@@ -374,3 +374,29 @@ def review_lateness_curve(spark: SparkSession, base: str, lo: int = -30, hi: int
     return (per_day.crossJoin(_scalar(coef))
                    .select(F.col("days_vs_estimate").cast("int"), "orders", "mean_score",
                            (F.col("_a") + F.col("_b") * d + F.col("_c") * d * d).alias("fitted")))
+
+
+# Business RFM segments, first matching rule wins.
+def rfm_business_segment(recency, frequency, monetary):
+    r, f, m = C.col(recency), C.col(frequency), C.col(monetary)
+    return (F.when((r <= 90) & (f >= 3) & (m >= 500), "Champion")
+             .when((r <= 180) & (f >= 2), "Loyal")
+             .when(r <= 90, "Recent")
+             .when(r > 365, "Churned")
+             .otherwise("At Risk"))
+
+
+def rfm_business_segments(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Business RFM per buyer record (customer_id) over delivered orders as of ``as_of``."""
+    shop = Shop(spark, base)
+    o = shop.orders.filter(F.col("order_status") == "delivered").select(
+        "order_id", "customer_id", "order_purchase_timestamp")
+    price = shop.items.groupBy("order_id").agg(F.sum("price").alias("_p"))
+    p = (o.join(price, "order_id", "left").groupBy("customer_id")
+          .agg(F.count_distinct("order_id").alias("frequency"),
+               F.round(F.sum("_p"), 2).cast("decimal(22,2)").alias("monetary"),
+               F.max("order_purchase_timestamp").alias("_last")))
+    return p.select("customer_id", "frequency", "monetary",
+                    F.datediff(F.lit(as_of), C.utc_date("_last")).alias("recency_days"),
+                    rfm_business_segment(F.datediff(F.lit(as_of), C.utc_date("_last")), "frequency",
+                                         "monetary").alias("segment"))
