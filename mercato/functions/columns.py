@@ -135,3 +135,8 @@ def money_sum(c) -> Column:
 
 def null_safe_changed(a, b) -> Column:
     return ~col(a).eqNullSafe(col(b))
+
+
+def zero_money() -> Column:
+    """0 as DECIMAL(22,2), the type of money sums."""
+    return F.lit(0).cast("decimal(22,2)")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from mercato.functions import columns as C
 from mercato.plans.model import Shop
 
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 
 def _category_or_unknown(shop: Shop, lines: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def seller_ranking(spark: SparkSession, base: str) -> DataFrame:
     return (per_order.join(shop.order_review, "order_id", "left")
                      .groupBy("seller_id")
                      .agg(F.count(F.lit(1)).alias("orders"),
-                          F.coalesce(C.money_sum("revenue"), ZERO).alias("revenue"),
+                          F.coalesce(C.money_sum("revenue"), C.zero_money()).alias("revenue"),
                           F.count_if(F.coalesce("late", F.lit(False))).alias("late_orders"),
                           F.avg(F.col("review_score").cast("double")).alias("avg_review"))
                      .join(sellers, "seller_id", "left")
@@ -56,7 +55,7 @@ def category_performance(spark: SparkSession, base: str) -> DataFrame:
     co = _category_orders(shop).join(shop.order_review, "order_id", "left")
     agg = co.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(C.money_sum("price_sum"), ZERO).alias("revenue"),
+        F.coalesce(C.money_sum("price_sum"), C.zero_money()).alias("revenue"),
         F.sum("price_n").alias("_n"),
         F.sum("freight_sum").alias("_freight"),
         F.avg(F.col("review_score").cast("double")).alias("avg_review"))
@@ -74,7 +73,7 @@ def category_by_score(spark: SparkSession, base: str) -> DataFrame:
     return (co.filter(F.col("review_score").isNotNull())
               .groupBy("category", "review_score")
               .agg(F.count(F.lit(1)).alias("orders"),
-                   F.coalesce(C.money_sum("price_sum"), ZERO).alias("revenue")))
+                   F.coalesce(C.money_sum("price_sum"), C.zero_money()).alias("revenue")))
 
 
 def payment_behaviour(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +83,7 @@ def payment_behaviour(spark: SparkSession, base: str) -> DataFrame:
     return (p.groupBy("payment_type", "payment_installments")
              .agg(F.count(F.lit(1)).alias("payments"),
                   F.count_distinct("order_id").alias("orders"),
-                  F.coalesce(C.money_sum("payment_value"), ZERO).alias("total_value"),
+                  F.coalesce(C.money_sum("payment_value"), C.zero_money()).alias("total_value"),
                   F.avg(F.col("payment_value").cast("double")).alias("avg_value")))
 
 
@@ -120,7 +119,7 @@ def geo_revenue_by_state(spark: SparkSession, base: str) -> DataFrame:
     return (rows.groupBy("customer_state")
                 .agg(F.count_distinct("customer_unique_id").alias("customers"),
                      F.count(F.lit(1)).alias("orders"),
-                     F.coalesce(C.money_sum("revenue"), ZERO).alias("revenue"),
+                     F.coalesce(C.money_sum("revenue"), C.zero_money()).alias("revenue"),
                      F.avg(F.col("review_score").cast("double")).alias("avg_review"))
                 .select("customer_state", "customers", "orders", "revenue",
                         C.ratio("orders", "customers").alias("orders_per_customer"), "avg_review"))
@@ -174,7 +173,7 @@ def sales_by_time_part(spark: SparkSession, base: str) -> DataFrame:
     return (o.select("order_id", "revenue", F.explode(parts).alias("p"))
              .filter(F.col("p.value").isNotNull())
              .groupBy(F.col("p.part").alias("part"), F.col("p.value").alias("value"))
-             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(C.money_sum("revenue"), ZERO).alias("revenue")))
+             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(C.money_sum("revenue"), C.zero_money()).alias("revenue")))
 
 
 def stage_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +197,7 @@ def local_shipping_share(spark: SparkSession, base: str) -> DataFrame:
     fr = F.when(F.col("price") > 0, C.ratio("freight_value", "price"))
     return (lines.groupBy((F.col("s_state") == F.col("c_state")).alias("local"))
                  .agg(F.count(F.lit(1)).alias("lines"),
-                      F.coalesce(C.money_sum("freight_value"), ZERO).alias("freight"),
+                      F.coalesce(C.money_sum("freight_value"), C.zero_money()).alias("freight"),
                       F.avg(fr).alias("avg_freight_ratio")))
 
 
@@ -220,7 +219,7 @@ def top_categories(spark: SparkSession, base: str, start: str = "2017-01-01", en
                  .join(shop.buyer_person.select("customer_id", "customer_state"), "customer_id", "inner")
                  .filter(F.col("customer_state").isin(list(states))))
     agg = (_category_or_unknown(shop, lines).groupBy("category")
-           .agg(F.coalesce(C.money_sum("price"), ZERO).alias("gmv"),
+           .agg(F.coalesce(C.money_sum("price"), C.zero_money()).alias("gmv"),
                 F.count_distinct("order_id").alias("orders")))
     order = [F.col("gmv").desc(), F.col("category")]
     top = agg.orderBy(*order).limit(n)
@@ -248,7 +247,7 @@ def category_state_heatmap(spark: SparkSession, base: str, n: int = 10) -> DataF
     grid = top("category").crossJoin(top("customer_state"))
     return (grid.join(pairs, ["category", "customer_state"], "left")
                 .select("category", "customer_state",
-                        F.coalesce(F.col("gmv").cast("decimal(22,2)"), ZERO).alias("gmv")))
+                        F.coalesce(F.col("gmv").cast("decimal(22,2)"), C.zero_money()).alias("gmv")))
 
 
 def gmv_trend_growth(spark: SparkSession, base: str, start: str = "2017-01-01",
@@ -261,7 +260,7 @@ def gmv_trend_growth(spark: SparkSession, base: str, start: str = "2017-01-01",
              .filter(F.col("order_month").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
     rev = shop.items.groupBy("order_id").agg(F.sum("price").alias("gmv"))
     m = (o.join(rev, "order_id", "left").groupBy("order_month")
-          .agg(F.coalesce(C.money_sum("gmv"), ZERO).alias("gmv"), F.count(F.lit(1)).alias("orders")))
+          .agg(F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("gmv"), F.count(F.lit(1)).alias("orders")))
     ends = F.broadcast(m.agg(F.min(F.struct("order_month", "gmv")).alias("_f"),
                              F.max(F.struct("order_month", "gmv")).alias("_l")))
     growth = F.lit(100.0) * (C.ratio("_l.gmv", "_f.gmv") - F.lit(1.0))
@@ -274,7 +273,7 @@ def mart_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     lines = _category_or_unknown(shop, shop.order_lines).withColumn(
         "month", C.utc_month("order_purchase_timestamp"))
     return (lines.groupBy("month", "category")
-                 .agg(F.coalesce(C.money_sum("price"), ZERO).alias("gmv"),
+                 .agg(F.coalesce(C.money_sum("price"), C.zero_money()).alias("gmv"),
                       F.count_distinct("order_id").alias("order_count")))
 
 

@@ -17,7 +17,6 @@ from mercato.functions import columns as C
 from mercato.operators.ranking import global_rank, rank_quantile_score, value_quantile_bin
 from mercato.plans.model import Shop, enrich, person_summary
 
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 
 def _frame(spark, base) -> DataFrame:
@@ -38,7 +37,7 @@ def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
     delivered = F.col("order_status") == "delivered"
     on_time = F.when(delivered & F.col("days_vs_estimate").isNotNull(),
                      (F.col("days_vs_estimate") <= 0).cast("double"))
-    kpi = f.agg(F.coalesce(C.money_sum("gmv"), ZERO).alias("gmv"),
+    kpi = f.agg(F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("gmv"),
                 F.count_distinct("order_id").alias("orders"),
                 F.count_distinct("customer_unique_id").alias("customers"),
                 F.avg(on_time).alias("on_time_rate"),
@@ -54,8 +53,8 @@ def gmv_monthly_new_vs_repeat(spark: SparkSession, base: str) -> DataFrame:
     """Monthly GMV of first orders versus repeat orders, with order counts."""
     e = enrich(_frame(spark, base))
     return (e.groupBy("order_month")
-             .agg(F.coalesce(C.money_sum(F.when(~F.col("is_repeat"), F.col("gmv"))), ZERO).alias("new_gmv"),
-                  F.coalesce(C.money_sum(F.when(F.col("is_repeat"), F.col("gmv"))), ZERO).alias("repeat_gmv"),
+             .agg(F.coalesce(C.money_sum(F.when(~F.col("is_repeat"), F.col("gmv"))), C.zero_money()).alias("new_gmv"),
+                  F.coalesce(C.money_sum(F.when(F.col("is_repeat"), F.col("gmv"))), C.zero_money()).alias("repeat_gmv"),
                   F.count(F.lit(1)).alias("orders")))
 
 
@@ -122,7 +121,7 @@ def _rfm_base(f: DataFrame) -> DataFrame:
     return (f.groupBy("customer_unique_id")
              .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
                   F.count_distinct("order_id").alias("frequency"),
-                  F.coalesce(C.money_sum("gmv"), ZERO).alias("monetary")))
+                  F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("monetary")))
 
 
 # Rule-based segments, checked in this order.
@@ -149,7 +148,7 @@ def rfm_rule_segments(spark: SparkSession, base: str) -> DataFrame:
          .withColumn("recency", C.days_floor("_snap", "last_purchase"))
          .withColumn("segment", rfm_rule_segment("recency", "frequency")))
     seg = p.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
-                                    F.coalesce(C.money_sum("monetary"), ZERO).alias("monetary"))
+                                    F.coalesce(C.money_sum("monetary"), C.zero_money()).alias("monetary"))
     total = _scalar(seg.agg(F.sum("customers").alias("_all")))
     return seg.crossJoin(total).select("segment", "customers", "monetary",
                                        C.ratio("customers", "_all").alias("share"))
@@ -221,7 +220,7 @@ def mart_customer_360(spark: SparkSession, base: str, as_of: dt.date = AS_OF) ->
     f = _frame(spark, base)
     p = (f.groupBy("customer_unique_id")
           .agg(F.count_distinct("order_id").alias("order_count"),
-               F.coalesce(C.money_sum("gmv"), ZERO).alias("lifetime_value"),
+               F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("lifetime_value"),
                F.min("order_purchase_timestamp").alias("first_order"),
                F.max("order_purchase_timestamp").alias("last_order"))
           .withColumn("recency_days", F.datediff(F.lit(as_of), C.utc_date("last_order"))))
@@ -338,7 +337,7 @@ def revenue_rolling_3m(spark: SparkSession, base: str) -> DataFrame:
     The moving average runs over the monthly aggregate (one row per month).
     """
     f = _frame(spark, base).filter(F.col("order_status") == "delivered")
-    m = f.groupBy("order_month").agg(F.coalesce(C.money_sum("gmv"), ZERO).alias("revenue"),
+    m = f.groupBy("order_month").agg(F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("revenue"),
                                      F.count(F.lit(1)).alias("orders"))
     w = Window.orderBy("order_month").rowsBetween(-2, 0)
     return m.withColumn("rolling_avg", F.avg(F.col("revenue").cast("double")).over(w))

@@ -17,7 +17,6 @@ from mercato.plans.model import Shop
 from mercato.sources.raw import read_raw
 
 AS_OF = dt.datetime(2018, 11, 1, tzinfo=dt.timezone.utc)
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 
 def _ts(value: dt.datetime):
@@ -196,9 +195,9 @@ def fact_sales(spark: SparkSession, base: str) -> DataFrame:
                  .join(rev, "order_id", "left")
                  .select(C.md5_key("order_id", "order_item_id").alias("sales_key"), "order_id",
                          "order_item_id", "line_total",
-                         F.coalesce("payment_count", F.lit(0).cast("bigint")).alias("payment_count"),
+                         "payment_count",
                          "total_payment", "payment_types", share.alias("allocated_payment"),
-                         F.coalesce("review_count", F.lit(0).cast("bigint")).alias("review_count"),
+                         "review_count",
                          "avg_review_score",
                          F.date_format(C.utc_date("order_purchase_timestamp"), "yyyyMMdd").cast("int")
                          .alias("purchase_date_key"),
