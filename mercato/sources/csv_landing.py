@@ -28,6 +28,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "timestampFormat": TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
+    # NULL is written as \N so that NULL and the empty string stay distinct.
+    "nullValue": "\\N",
+    # Padding is data (statuses, cities): keep it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Lineage stamps added to every landed row.
@@ -47,6 +52,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
        .option("header", "true").option("quoteAll", "true").option("escape", '"')
        .option("timestampFormat", TIMESTAMP_FORMAT).option("encoding", "UTF-8")
+       .option("nullValue", CSV_OPTIONS["nullValue"])
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 
