@@ -103,7 +103,8 @@ def nightly_full_refresh(spark: SparkSession, base: str) -> DataFrame:
     ]
     step("gold", "fact_orders", from_bronze(warehouse.build_fact_orders), ["id", "order_item_id"], fact_checks,
          nullable=["order_item_id"])
-    step("gold", "fact_sales", from_bronze(warehouse.fact_sales), ["order_id", "order_item_id"])
+    step("gold", "fact_sales", from_bronze(warehouse.fact_sales), ["order_id", "order_item_id"],
+         nullable=["order_item_id"])
     step("gold", "mart_monthly_revenue", from_bronze(business.mart_monthly_revenue), ["month", "category"])
     step("gold", "mart_customer_360", from_bronze(metrics.mart_customer_360), ["customer_unique_id"],
          [Check("mart_customer_360.lifetime_value_non_negative", F.col("lifetime_value") < 0)])

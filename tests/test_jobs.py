@@ -82,3 +82,13 @@ def test_late_model_scores_are_probabilities(spark, data_dir):
     assert scored.filter("score < 0 OR score > 1 OR score IS NULL").count() == 0
     from mercato.operators.evaluation import ranking_metrics
     assert ranking_metrics(scored).first().roc_auc > 0.55
+
+
+def test_nightly_refresh_passes_its_gates_on_odd_tables(spark, odd):
+    from mercato.plans.refresh import nightly_full_refresh
+    rows = nightly_full_refresh(spark, odd).collect()
+    models = {r.model: r for r in rows}
+    assert {"stg_order_items", "fact_orders", "fact_sales", "dim_reviews", "mart_customer_360"} <= set(models)
+    # Lines without an item number pass the gate, so the published fact is the whole job result.
+    assert models["fact_sales"].rows == warehouse.fact_sales(spark, odd).count()
+    assert models["stg_order_items"].rows == staging.stage_order_items(spark, odd).count()
