@@ -6,7 +6,7 @@ arithmetic, so results do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -140,3 +140,18 @@ def null_safe_changed(a, b) -> Column:
 def zero_money() -> Column:
     """0 as DECIMAL(22,2), the type of money sums."""
     return F.lit(0).cast("decimal(22,2)")
+
+
+def scalars(one_row: DataFrame, *names: str) -> list[Column]:
+    """The columns of a one-row frame (a global aggregate) as scalar subqueries.
+
+    Spark runs each subquery once, merges those over the same frame into one
+    job and fails if the frame has more than one row, so attaching totals or
+    fitted constants to a table never multiplies its rows.
+    """
+    return [one_row.select(n).scalar().alias(n) for n in (names or one_row.columns)]
+
+
+def with_scalars(df: DataFrame, *one_rows: DataFrame) -> DataFrame:
+    """``df`` with every column of the one-row frames appended."""
+    return df.select("*", *[c for r in one_rows for c in scalars(r)])

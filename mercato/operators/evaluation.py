@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.columns import scalars, with_scalars
 from mercato.operators.stats import global_cumsum
 
 
@@ -24,8 +25,8 @@ def score_curve(scored: DataFrame, label: str = "label", score: str = "score") -
                     .withColumn("_desc", -F.col("threshold")))
     cum = global_cumsum(counts, ["_desc"], "pos", "tp")
     cum = global_cumsum(cum, ["_desc"], "neg", "fp")
-    totals = F.broadcast(counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")))
-    return cum.crossJoin(totals).drop("_desc")
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return with_scalars(cum, totals).drop("_desc")
 
 
 def with_rates(curve: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def tune_threshold(scored: DataFrame, min_recall: float = 0.70, default: float =
     best = (curve.filter(F.col("recall") >= min_recall)
                  .agg(F.max(F.struct("precision", "threshold")).alias("_b")))
     n = curve.agg(F.count(F.lit(1)).alias("candidates"))
-    chosen = best.crossJoin(n).select(F.coalesce(F.col("_b.threshold"), F.lit(default)).alias("threshold"),
+    chosen = with_scalars(best, n).select(F.coalesce(F.col("_b.threshold"), F.lit(default)).alias("threshold"),
                                       "candidates")
     at = confusion(scored, chosen, label, score)
     return at.select("threshold", "precision", "recall", "f1", "candidates")
@@ -52,13 +53,13 @@ def tune_threshold(scored: DataFrame, min_recall: float = 0.70, default: float =
 
 def confusion(scored: DataFrame, threshold: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Counts tn, fp, fn, tp and rates at the threshold held by a one-row frame."""
-    t = F.broadcast(threshold)
-    pred = F.col(score) >= F.col("threshold")
-    y = F.col(label) == 1
-    c = (scored.crossJoin(t).groupBy(*threshold.columns)
-               .agg(F.count_if(~pred & ~y).alias("tn"), F.count_if(pred & ~y).alias("fp"),
-                    F.count_if(~pred & y).alias("fn"), F.count_if(pred & y).alias("tp"),
-                    F.count(F.lit(1)).alias("_n")))
+    flags = scored.select((F.col(score) >= scalars(threshold, "threshold")[0]).alias("_pred"),
+                          (F.col(label) == 1).alias("_y"))
+    pred, y = F.col("_pred"), F.col("_y")
+    counts = flags.agg(F.count_if(~pred & ~y).alias("tn"), F.count_if(pred & ~y).alias("fp"),
+                        F.count_if(~pred & y).alias("fn"), F.count_if(pred & y).alias("tp"),
+                        F.count(F.lit(1)).alias("_n"))
+    c = with_scalars(counts, threshold).select(*threshold.columns, "tn", "fp", "fn", "tp", "_n")
     precision = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double"))
     recall = F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double"))
     return (c.withColumn("precision", precision).withColumn("recall", recall)
@@ -85,5 +86,5 @@ def evaluate(scored: DataFrame, threshold: float, label: str = "label", score: s
     """Ranking metrics plus threshold metrics and confusion counts in one row."""
     t = scored.sparkSession.range(1).select(F.lit(float(threshold)).alias("threshold"))
     cm = confusion(scored, t, label, score)
-    return ranking_metrics(scored, label, score).crossJoin(cm).select(
+    return with_scalars(ranking_metrics(scored, label, score), cm).select(
         "average_precision", "roc_auc", "recall", "precision", "f1", "tn", "fp", "fn", "tp", "positive_rate")

@@ -242,9 +242,11 @@ def category_state_heatmap(spark: SparkSession, base: str, n: int = 10) -> DataF
 
     def top(c):
         t = pairs.groupBy(c).agg(F.sum("gmv").alias("_t"))
-        return F.broadcast(t.orderBy(F.col("_t").desc_nulls_last(), F.col(c)).limit(n).select(c))
+        return t.orderBy(F.col("_t").desc_nulls_last(), F.col(c)).limit(n).select(c)
 
-    grid = top("category").crossJoin(top("customer_state"))
+    # At most n states, carried as one array and exploded beside each top category.
+    states = top("customer_state").agg(F.collect_list("customer_state").alias("_states"))
+    grid = top("category").select("category", F.explode(C.scalars(states)[0]).alias("customer_state"))
     return (grid.join(pairs, ["category", "customer_state"], "left")
                 .select("category", "customer_state",
                         F.coalesce(F.col("gmv").cast("decimal(22,2)"), C.zero_money()).alias("gmv")))
@@ -261,10 +263,10 @@ def gmv_trend_growth(spark: SparkSession, base: str, start: str = "2017-01-01",
     rev = shop.items.groupBy("order_id").agg(F.sum("price").alias("gmv"))
     m = (o.join(rev, "order_id", "left").groupBy("order_month")
           .agg(F.coalesce(C.money_sum("gmv"), C.zero_money()).alias("gmv"), F.count(F.lit(1)).alias("orders")))
-    ends = F.broadcast(m.agg(F.min(F.struct("order_month", "gmv")).alias("_f"),
-                             F.max(F.struct("order_month", "gmv")).alias("_l")))
+    ends = m.agg(F.min(F.struct("order_month", "gmv")).alias("_f"),
+                 F.max(F.struct("order_month", "gmv")).alias("_l"))
     growth = F.lit(100.0) * (C.ratio("_l.gmv", "_f.gmv") - F.lit(1.0))
-    return m.crossJoin(ends).select("order_month", "gmv", "orders", growth.alias("growth_pct"))
+    return C.with_scalars(m, ends).select("order_month", "gmv", "orders", growth.alias("growth_pct"))
 
 
 def mart_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:

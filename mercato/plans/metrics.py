@@ -23,11 +23,6 @@ def _frame(spark, base) -> DataFrame:
     return Shop(spark, base).order_frame
 
 
-def _scalar(df: DataFrame) -> DataFrame:
-    """Mark a one-row aggregate for broadcast (its size is one row)."""
-    return F.broadcast(df)
-
-
 # ---- headline ------------------------------------------------------------
 def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
     """GMV, orders, persons, AOV, repeat rate, on-time rate, average review and lead days."""
@@ -43,7 +38,7 @@ def headline_kpis(spark: SparkSession, base: str) -> DataFrame:
                 F.avg(on_time).alias("on_time_rate"),
                 F.avg(F.col("review_score").cast("double")).alias("avg_review"),
                 F.avg(F.col("delivery_days").cast("double")).alias("avg_lead_days"))
-    return (kpi.crossJoin(_scalar(persons))
+    return (C.with_scalars(kpi, persons)
                .select("gmv", "orders", "customers",
                        C.ratio("gmv", "orders").alias("aov"), "repeat_rate",
                        "on_time_rate", "avg_review", "avg_lead_days"))
@@ -108,10 +103,10 @@ def orders_per_customer(spark: SparkSession, base: str) -> DataFrame:
          .agg(F.count_distinct("order_id").alias("n")))
     bucket = F.when(F.col("n") >= 5, "5+").otherwise(F.col("n").cast("string"))
     counts = p.groupBy(bucket.alias("orders_bucket")).agg(F.count(F.lit(1)).alias("customers"))
-    total = _scalar(counts.agg(
+    total = counts.agg(
         F.sum("customers").alias("_all"),
-        F.sum(F.when(F.col("orders_bucket") == "1", F.col("customers")).otherwise(0)).alias("_one")))
-    return (counts.crossJoin(total)
+        F.sum(F.when(F.col("orders_bucket") == "1", F.col("customers")).otherwise(0)).alias("_one"))
+    return (C.with_scalars(counts, total)
                   .select("orders_bucket", "customers", C.ratio("customers", "_all").alias("share"),
                           C.ratio("_one", "_all").alias("one_and_done_share")))
 
@@ -143,14 +138,14 @@ def rfm_rule_segments(spark: SparkSession, base: str) -> DataFrame:
     latest purchase in the data.
     """
     f = _frame(spark, base)
-    snap = _scalar(f.agg(F.max("order_purchase_timestamp").alias("_snap")))
-    p = (_rfm_base(f).crossJoin(snap)
+    snap = f.agg(F.max("order_purchase_timestamp").alias("_snap"))
+    p = (C.with_scalars(_rfm_base(f), snap)
          .withColumn("recency", C.days_floor("_snap", "last_purchase"))
          .withColumn("segment", rfm_rule_segment("recency", "frequency")))
     seg = p.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
                                     F.coalesce(C.money_sum("monetary"), C.zero_money()).alias("monetary"))
-    total = _scalar(seg.agg(F.sum("customers").alias("_all")))
-    return seg.crossJoin(total).select("segment", "customers", "monetary",
+    total = seg.agg(F.sum("customers").alias("_all"))
+    return C.with_scalars(seg, total).select("segment", "customers", "monetary",
                                        C.ratio("customers", "_all").alias("share"))
 
 
@@ -172,11 +167,11 @@ def _scores(p: DataFrame, q: int, recency: str = "recency") -> DataFrame:
     groups. R cuts the recency values at their exact quantiles; the most
     recent bin scores q.
     """
-    n = _scalar(p.agg(F.count(F.lit(1)).alias("_n"),
-                      F.percentile(F.col(recency), [k / q for k in range(q + 1)]).alias("_edges")))
+    n = p.agg(F.count(F.lit(1)).alias("_n"),
+                      F.percentile(F.col(recency), [k / q for k in range(q + 1)]).alias("_edges"))
     ranked = global_rank(p, ["frequency", "customer_unique_id"], "_frank")
     ranked = global_rank(ranked, ["monetary", "customer_unique_id"], "_mrank")
-    return (ranked.crossJoin(n)
+    return (C.with_scalars(ranked, n)
             .withColumn("r_score", (F.lit(q + 1) - value_quantile_bin(F.col(recency), F.col("_edges"), q)).cast("int"))
             .withColumn("f_score", rank_quantile_score(F.col("_frank"), F.col("_n"), q))
             .withColumn("m_score", rank_quantile_score(F.col("_mrank"), F.col("_n"), q))
@@ -190,8 +185,8 @@ def rfm_quartile_segments(spark: SparkSession, base: str) -> DataFrame:
     the latest purchase date in the data.
     """
     f = _frame(spark, base)
-    ref = _scalar(f.agg(F.date_add(F.max(C.utc_date("order_purchase_timestamp")), 1).alias("_ref")))
-    p = (_rfm_base(f).crossJoin(ref)
+    ref = f.agg(F.date_add(F.max(C.utc_date("order_purchase_timestamp")), 1).alias("_ref"))
+    p = (C.with_scalars(_rfm_base(f), ref)
          .withColumn("recency", F.datediff("_ref", C.utc_date("last_purchase")))
          .drop("_ref", "last_purchase"))
     s = _scores(p, 4)
@@ -238,9 +233,9 @@ def delivery_distribution(spark: SparkSession, base: str) -> DataFrame:
                                    & F.col("delivered").isNotNull()
                                    & (F.col("delivery_days") >= 0))
     counts = f.groupBy(F.col("delivery_days").alias("lead_days")).agg(F.count(F.lit(1)).alias("orders"))
-    stats = _scalar(counts.agg(F.sum("orders").alias("_all"),
-                               F.percentile("lead_days", F.lit(0.5), F.col("orders")).alias("median_lead")))
-    return counts.crossJoin(stats).select("lead_days", "orders", C.ratio("orders", "_all").alias("share"),
+    stats = counts.agg(F.sum("orders").alias("_all"),
+                               F.percentile("lead_days", F.lit(0.5), F.col("orders")).alias("median_lead"))
+    return C.with_scalars(counts, stats).select("lead_days", "orders", C.ratio("orders", "_all").alias("share"),
                                           F.col("median_lead").cast("double"))
 
 
@@ -370,7 +365,7 @@ def review_lateness_curve(spark: SparkSession, base: str, lo: int = -30, hi: int
         F.try_divide(det(t0, s1, s2, t1, s2, s3, t2, s3, s4), D).alias("_a"),
         F.try_divide(det(s0, t0, s2, s1, t1, s3, s2, t2, s4), D).alias("_b"),
         F.try_divide(det(s0, s1, t0, s1, s2, t1, s2, s3, t2), D).alias("_c"))
-    return (per_day.crossJoin(_scalar(coef))
+    return (C.with_scalars(per_day, coef)
                    .select(F.col("days_vs_estimate").cast("int"), "orders", "mean_score",
                            (F.col("_a") + F.col("_b") * d + F.col("_c") * d * d).alias("fitted")))
 

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.functions import columns as C
 from mercato.operators.stats import exact_quantiles
 from mercato.plans.model import Shop
 from mercato.sources.raw import KEYS, RAW_TABLES, read_raw
@@ -50,7 +51,7 @@ def duplicate_audit(spark: SparkSession, base: str, tables=tuple(RAW_TABLES)) ->
         # Distinct tuples via a grouped count: NULL parts are values of their own.
         distinct_keys = df.groupBy(*key_cols).count().agg(F.count(F.lit(1)).alias("distinct_keys"))
         distinct_rows = df.groupBy(*df.columns).count().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.crossJoin(distinct_keys).crossJoin(distinct_rows).select(
+        parts.append(C.with_scalars(total, distinct_keys, distinct_rows).select(
             F.lit(name).alias("table_name"),
             F.lit(",".join(keys) if keys else "*").alias("key_columns"),
             "total_rows", "distinct_keys",
@@ -87,7 +88,7 @@ def describe(df: DataFrame, columns) -> DataFrame:
         moments = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
                          F.min(v).alias("min"), F.max(v).alias("max"))
         q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        parts.append(moments.crossJoin(q).select(
+        parts.append(C.with_scalars(moments, q).select(
             F.lit(c).alias("column_name"), "count", "mean", "std", "min",
             F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
     return reduce(DataFrame.unionByName, parts)
@@ -102,12 +103,11 @@ def iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """Quartiles, IQR fences and the number of values outside them."""
     q = exact_quantiles(df, column, [0.25, 0.75]).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    fences = F.broadcast(q.select("q1", "q3", (F.col("q1") - k * iqr).alias("lower"),
-                                  (F.col("q3") + k * iqr).alias("upper")))
+    fences = q.select("q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
+    lower, upper = C.scalars(fences, "lower", "upper")
     v = F.col(column).cast("double")
-    counted = (df.select(v.alias("_v")).crossJoin(fences)
-                 .agg(F.count_if((F.col("_v") < F.col("lower")) | (F.col("_v") > F.col("upper"))).alias("outliers")))
-    return fences.crossJoin(counted).select(F.lit(column).alias("column_name"), "q1", "q3", "lower",
+    counted = df.select(((v < lower) | (v > upper)).alias("_out")).agg(F.count_if("_out").alias("outliers"))
+    return C.with_scalars(fences, counted).select(F.lit(column).alias("column_name"), "q1", "q3", "lower",
                                             "upper", "outliers")
 
 

@@ -52,7 +52,7 @@ def dq_key_checks(spark: SparkSession, base: str, store: bool = True) -> DataFra
             nulls.write.mode("overwrite").parquet(os.path.join(folder, nname))
             dups = spark.read.parquet(os.path.join(folder, uname))
             nulls = spark.read.parquet(os.path.join(folder, nname))
-        counts = dups.agg(F.count(F.lit(1)).alias("u")).crossJoin(nulls.agg(F.count(F.lit(1)).alias("n")))
+        counts = C.with_scalars(dups.agg(F.count(F.lit(1)).alias("u")), nulls.agg(F.count(F.lit(1)).alias("n")))
         parts.append(counts.select(F.explode(F.array(
             F.struct(F.lit(uname).alias("check_name"), F.col("u").alias("failed_rows")),
             F.struct(F.lit(nname).alias("check_name"), F.col("n").alias("failed_rows")))).alias("r"))

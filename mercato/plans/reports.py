@@ -12,8 +12,8 @@ from mercato.plans.model import Shop, enrich
 
 def _share(df: DataFrame, count: str = "count") -> DataFrame:
     """Add share of the total of ``count`` over a small aggregate."""
-    total = F.broadcast(df.agg(F.sum(count).alias("_total")))
-    return df.crossJoin(total).withColumn("share", C.ratio(count, "_total")).drop("_total")
+    total = df.agg(F.sum(count).alias("_total"))
+    return C.with_scalars(df, total).withColumn("share", C.ratio(count, "_total")).drop("_total")
 
 
 def order_status_share(spark: SparkSession, base: str) -> DataFrame:
@@ -177,7 +177,7 @@ def repeat_gmv_share(spark: SparkSession, base: str) -> DataFrame:
     e = enrich(Shop(spark, base).order_frame)
     monthly = e.groupBy("order_month").agg(F.avg(F.col("is_repeat").cast("double")).alias("m"))
     total = e.agg(C.ratio(F.sum(F.when(F.col("is_repeat"), F.col("gmv"))), F.sum("gmv")).alias("repeat_gmv_share"))
-    return total.crossJoin(monthly.agg(F.avg("m").alias("mean_monthly_repeat_share")))
+    return C.with_scalars(total, monthly.agg(F.avg("m").alias("mean_monthly_repeat_share")))
 
 
 def monthly_metrics(spark: SparkSession, base: str) -> DataFrame:

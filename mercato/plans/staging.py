@@ -109,8 +109,7 @@ def clean_products(spark: SparkSession, base: str) -> DataFrame:
                    .groupBy("product_category_name").agg(F.count(F.lit(1)).alias("_n"))
                    .agg(F.min_by("product_category_name",
                                  F.struct(-F.col("_n"), F.col("product_category_name"))).alias("_mode")))
-    fill = F.broadcast(medians.crossJoin(mode))  # one row
-    return (cleaned.crossJoin(fill).select(
+    return (C.with_scalars(cleaned, medians, mode).select(
         "product_id",
         F.coalesce("product_category_name", "_mode").alias("product_category_name"),
         *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in sizes],

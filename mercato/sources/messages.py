@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.functions.columns import scalars
+
 ENVELOPE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("stream", T.StringType()),
@@ -58,5 +60,5 @@ def split_messages(spark: SparkSession, path: str, schemas: dict[str, T.StructTy
                            .alias("bookmark")))
     malformed = msgs.agg(F.count_if("malformed").alias("malformed"))
     return (per_stream.filter(F.col("stream").isin(list(schemas)))
-                      .crossJoin(F.broadcast(malformed))
+                      .select("*", *scalars(malformed))
                       .select("stream", "records", "schemas", "bookmark", "malformed"))
