@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # sides, partition coalescing, skew-join splitting), UTC for any timestamp
-# rendering, and no web UI.
+# rendering, and no web UI. Shuffle partitions are sized by adaptive
+# coalescing towards 256 MB; scans split files at 256 MB. Skewed join
+# partitions are split even when that costs an extra shuffle, since one key
+# (a hot seller, a reloaded file) may hold a large share of all rows. The
+# broadcast threshold stays at Spark's checked 10 MB default.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
