@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.operators.ranking import rank_within
 from mercato.plans.model import Shop, enrich
 
 
@@ -183,3 +184,85 @@ def repeat_gmv_share(spark: SparkSession, base: str) -> DataFrame:
 def monthly_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Every named metric per purchase month."""
     return metric_table(spark, base, by=("order_month",))
+
+
+def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: orders, cancellation share, delivered orders, on-time rate,
+    mean review, delivered revenue and the revenue rank inside the seller state.
+
+    Orders are the current orders holding at least one current line of the
+    seller. On time means delivered on or before the estimated calendar day
+    (delivered orders with both dates). The mean review is the order-level
+    score over the seller's orders that have one. Rank 1 is the highest
+    revenue in the (upper-cased, trimmed) seller state, ties by seller_id.
+    """
+    shop = Shop(spark, base)
+    per_order = (shop.order_lines.groupBy("seller_id", "order_id")
+                     .agg(F.max("order_status").alias("status"),
+                          F.sum("price").alias("revenue"),
+                          F.max(C.calendar_days("order_delivered_customer_date",
+                                                "order_estimated_delivery_date")).alias("vs_estimate")))
+    delivered = F.col("status") == "delivered"
+    timed = delivered & F.col("vs_estimate").isNotNull()
+    per_seller = (per_order.join(shop.order_review, "order_id", "left")
+                  .groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       F.count_if(F.col("status") == "canceled").alias("canceled_orders"),
+                       F.count_if(delivered).alias("delivered_orders"),
+                       F.avg(F.when(timed, (F.col("vs_estimate") <= 0).cast("double"))).alias("on_time_rate"),
+                       F.avg(F.col("review_score").cast("double")).alias("avg_review"),
+                       F.coalesce(C.money_sum(F.when(delivered, F.col("revenue"))), C.zero_money())
+                       .alias("revenue")))
+    sellers = shop.sellers.select("seller_id", C.upper_trim("seller_state").alias("seller_state"))
+    scored = (per_seller.join(sellers, "seller_id", "left")
+                        .withColumn("_neg_revenue", -F.col("revenue")))
+    ranked = rank_within(scored, ["seller_state"], ["_neg_revenue", "seller_id"], "state_rank")
+    return ranked.select("seller_id", "seller_state", "orders", "canceled_orders",
+                         C.ratio("canceled_orders", "orders").alias("cancel_share"),
+                         "delivered_orders", "on_time_rate", "avg_review", "revenue", "state_rank")
+
+
+def basket_size_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Orders by basket size, measured as lines, distinct products and
+    distinct sellers per order, with each size's share and the share of
+    orders with two or more (multi-line, multi-product, multi-seller).
+
+    Covers current orders with at least one current line; sizes are exact
+    counts, not capped buckets.
+    """
+    shop = Shop(spark, base)
+    per_order = (shop.order_lines.groupBy("order_id")
+                     .agg(F.count(F.lit(1)).alias("lines"),
+                          F.count_distinct("product_id").alias("products"),
+                          F.count_distinct("seller_id").alias("sellers")))
+    long = per_order.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("size"))
+        for m in ["lines", "products", "sellers"]])).alias("m")).select("m.*")
+    counts = long.groupBy("measure", "size").agg(F.count(F.lit(1)).alias("orders"))
+    totals = counts.groupBy("measure").agg(F.sum("orders").alias("_all"),
+                                           F.sum(F.when(F.col("size") >= 2, F.col("orders")).otherwise(0))
+                                           .alias("_multi"))
+    return (counts.join(totals, "measure")
+                  .select("measure", "size", "orders", C.ratio("orders", "_all").alias("share"),
+                          C.ratio("_multi", "_all").alias("multi_share")))
+
+
+def review_response_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Distribution of whole hours from review creation to answer, per review score.
+
+    One row per (review_score, lag_hours) over current reviews with both
+    times: reviews, share within the score and cumulative share up to that
+    hour. Lags are floored to the hour (an answer before creation gives a
+    negative hour). Counting per hour first keeps the per-score step to one
+    row per distinct hour, however many reviews a score holds.
+    """
+    r = Shop(spark, base).reviews.filter(F.col("review_creation_date").isNotNull()
+                                         & F.col("review_answer_timestamp").isNotNull())
+    lag = F.floor(C.hours_fraction("review_answer_timestamp", "review_creation_date")).cast("bigint")
+    counts = (r.groupBy("review_score", lag.alias("lag_hours"))
+               .agg(F.count(F.lit(1)).alias("reviews")))
+    w = Window.partitionBy("review_score")
+    return counts.select("review_score", "lag_hours", "reviews",
+                         C.ratio("reviews", F.sum("reviews").over(w)).alias("share"),
+                         C.ratio(F.sum("reviews").over(w.orderBy("lag_hours")), F.sum("reviews").over(w))
+                         .alias("cumulative_share"))

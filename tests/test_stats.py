@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from mercato.operators.ranking import global_rank, rank_quantile_score
+from mercato.operators.ranking import global_rank, rank_quantile_score, rank_within
 from mercato.operators.stats import exact_quantiles, global_cumsum
 from pyspark.sql import functions as F
 
@@ -41,6 +41,18 @@ def test_global_rank_and_cumsum(spark):
     assert cum == want
 
 
+def test_rank_within_matches_sorted_groups(spark):
+    # Group "hot" holds most rows, one group is NULL, values repeat (ties broken by id).
+    data = [(i, "hot" if i % 4 else ("cold" if i % 8 else None), (i * 13) % 17) for i in range(400)]
+    df = spark.createDataFrame(data, "id int, g string, v int").repartition(5)
+    got = {r.id: r.rank for r in rank_within(df, ["g"], ["v", "id"]).collect()}
+    want = {}
+    for g in {"hot", "cold", None}:
+        rows = sorted((r for r in data if r[1] == g), key=lambda r: (r[2], r[0]))
+        want.update({r[0]: pos + 1 for pos, r in enumerate(rows)})
+    assert got == want
+
+
 def test_rank_quantile_score_matches_equal_frequency_cut(spark):
     # n = 11, q = 4 gives group sizes 3, 3, 2, 3 (not 3, 3, 3, 2).
     df = spark.range(1, 12).select(F.col("id").alias("r"))
