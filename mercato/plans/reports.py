@@ -3,6 +3,8 @@ metric registry, unit economics and diagnosis gaps."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +82,19 @@ def seller_revenue_top(spark: SparkSession, base: str, n: int = 10) -> DataFrame
                      F.struct(F.lit("city").alias("level"), F.col("city").alias("name")))
     agg = (lines.select("price", F.explode(levels).alias("l")).groupBy("l.level", "l.name")
                 .agg(F.coalesce(C.money_sum("price"), C.zero_money()).alias("revenue")))
-    # The ranking window runs per level over the aggregated names only.
-    w = Window.partitionBy("level").orderBy(F.col("revenue").desc(), F.col("name").asc_nulls_last())
-    return agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    order = [F.col("revenue").desc(), F.col("name").asc_nulls_last()]
+    return reduce(DataFrame.unionByName, [_top(agg.filter(F.col("level") == lv), order, n)
+                                          for lv in ["seller", "state", "city"]])
+
+
+def _top(df: DataFrame, order, n: int) -> DataFrame:
+    """First ``n`` rows in ``order`` with their 1-based rank.
+
+    Sort-then-limit is planned as a per-partition top ``n`` merged at the
+    end, so no task ever sorts the whole input; the rank window only sees
+    the ``n`` survivors.
+    """
+    return df.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def category_extremes(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -91,11 +103,9 @@ def category_extremes(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     lines = shop.order_lines.join(shop.product_category, "product_id", "left").withColumn(
         "category", F.coalesce("category", F.lit("unknown")))
     agg = lines.groupBy("category").agg(F.count(F.lit(1)).alias("lines"))
-    top = agg.withColumn("end", F.lit("top")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("end").orderBy(F.col("lines").desc(), "category")))
-    bottom = agg.withColumn("end", F.lit("bottom")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("end").orderBy(F.col("lines").asc(), "category")))
-    return top.unionByName(bottom).filter(F.col("rank") <= n)
+    top = _top(agg.withColumn("end", F.lit("top")), [F.col("lines").desc(), F.col("category")], n)
+    bottom = _top(agg.withColumn("end", F.lit("bottom")), [F.col("lines").asc(), F.col("category")], n)
+    return top.unionByName(bottom)
 
 
 def review_composition(spark: SparkSession, base: str) -> DataFrame:
