@@ -52,33 +52,46 @@ def global_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str =
                  .drop("_pid", "_local", "_off"))
 
 
-def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], label: str | None = None) -> DataFrame:
-    """One row: ``q<k>`` columns with exact quantiles of ``column`` (NULLs ignored).
+def grouped_exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[float]) -> DataFrame:
+    """One row per ``group`` value that has a non-NULL ``value``: the group
+    and ``q<k>`` columns with the exact quantiles of ``value`` inside it.
 
     Linear interpolation between order statistics at position (n - 1) * q,
-    as numpy / pandas / Spark ``percentile`` do. Returns NULLs for an empty
-    column.
+    as numpy / pandas / Spark ``percentile`` do. Values are counted per
+    (group, value), numbered with one running count over (group, value), and
+    the order statistics are picked by position. Positions are unique across
+    groups, so a range match alone finds them; the probe table (2 x len(qs)
+    rows per group) is broadcast, which suits grouping by a handful of
+    column names, as the profiling jobs do.
     """
-    v = F.col(column).cast("double")
-    counts = (df.select(v.alias("_v")).filter(F.col("_v").isNotNull())
-                .groupBy("_v").agg(F.count(F.lit(1)).cast("double").alias("_c")))
-    cum = global_cumsum(counts, ["_v"], "_c", "_end")      # positions [end - c, end)
+    counts = (df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+                .filter(F.col("_v").isNotNull())
+                .groupBy("_g", "_v").agg(F.count(F.lit(1)).cast("double").alias("_c")))
+    cum = global_cumsum(counts, ["_g", "_v"], "_c", "_end")      # positions [end - c, end)
     cum = cum.withColumn("_start", F.col("_end") - F.col("_c"))
-    n = counts.agg(F.sum("_c").alias("_n"))
-    targets = n.select(F.explode(F.array(*[
+    spans = cum.groupBy("_g").agg(F.min("_start").alias("_off"), F.sum("_c").alias("_n"))
+    targets = spans.select("_g", "_off", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_qi"), ((F.col("_n") - 1) * F.lit(float(q))).alias("_pos"))
-        for i, q in enumerate(qs)])).alias("t")).select("t.*")
-    ends = targets.select("_qi", "_pos", F.floor("_pos").alias("_lo"), F.ceil("_pos").alias("_hi"))
-    probes = ends.select("_qi", "_pos", F.explode(F.array(
-        F.struct(F.lit("lo").alias("_side"), F.col("_lo").alias("_at")),
-        F.struct(F.lit("hi").alias("_side"), F.col("_hi").alias("_at")))).alias("p")).select(
-        "_qi", "_pos", "p._side", "p._at")
+        for i, q in enumerate(qs)])).alias("t")).select("_g", "_off", "t.*")
+    probes = targets.select(F.col("_g").alias("_pg"), "_qi", "_pos", F.explode(F.array(
+        F.struct(F.lit("lo").alias("_side"), (F.col("_off") + F.floor("_pos")).alias("_at")),
+        F.struct(F.lit("hi").alias("_side"), (F.col("_off") + F.ceil("_pos")).alias("_at")))).alias("p")).select(
+        "_pg", "_qi", "_pos", "p._side", "p._at")
     hit = cum.join(F.broadcast(probes), (F.col("_at") >= F.col("_start")) & (F.col("_at") < F.col("_end")))
-    picked = (hit.groupBy("_qi", "_pos")
+    picked = (hit.groupBy("_pg", "_qi", "_pos")
                  .agg(F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
                       F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi")))
     val = F.col("_vlo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_vhi") - F.col("_vlo"))
-    row = picked.agg(*[F.max(F.when(F.col("_qi") == i, val)).alias(f"q{i}") for i in range(len(qs))])
+    return picked.groupBy(F.col("_pg").alias(group)).agg(
+        *[F.max(F.when(F.col("_qi") == i, val)).alias(f"q{i}") for i in range(len(qs))])
+
+
+def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], label: str | None = None) -> DataFrame:
+    """One row: ``q<k>`` columns with exact quantiles of ``column`` (NULLs ignored).
+
+    Returns NULLs for an empty column.
+    """
+    row = grouped_exact_quantiles(df.select(F.lit(0).alias("_one"), column), "_one", column, qs).drop("_one")
     # Keep one row even when the column is empty.
     empty = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"q{i}")
                                               for i in range(len(qs))])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
-from mercato.operators.stats import exact_quantiles
+from mercato.operators.stats import grouped_exact_quantiles
 from mercato.plans.model import Shop
 from mercato.sources.raw import KEYS, RAW_TABLES, read_raw
 
@@ -80,18 +80,34 @@ def missing_value_profile(spark: SparkSession, base: str, tables=tuple(RAW_TABLE
     return reduce(DataFrame.unionByName, parts)
 
 
+def _long(df: DataFrame, columns) -> DataFrame:
+    """(column_name, value) rows: every listed column of ``df`` as double."""
+    return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                  F.col(c).cast("double").alias("value"))
+                                         for c in columns])).alias("_p")).select("_p.*")
+
+
+def _names(spark: SparkSession, columns) -> DataFrame:
+    return spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+
+
 def describe(df: DataFrame, columns) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max per numeric column."""
-    parts = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        moments = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                         F.min(v).alias("min"), F.max(v).alias("max"))
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        parts.append(C.with_scalars(moments, q).select(
-            F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-            F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
-    return reduce(DataFrame.unionByName, parts)
+    """count, mean, sample std, min, exact quartiles and max per numeric column.
+
+    All columns are profiled in one pass over a long (column_name, value)
+    table, so the moments and the quantiles cost one shuffle each however
+    many columns there are.
+    """
+    long = _long(df, columns)
+    v = F.col("value")
+    moments = long.groupBy("column_name").agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
+                                              F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                                              F.max(v).alias("max"))
+    q = grouped_exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    return (_names(df.sparkSession, columns).join(moments, "column_name", "left")
+            .join(q, "column_name", "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
+                    F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
 
 
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -99,21 +115,29 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
     return describe(Shop(spark, base).items, ["price", "freight_value"])
 
 
-def iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
-    """Quartiles, IQR fences and the number of values outside them."""
-    q = exact_quantiles(df, column, [0.25, 0.75]).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+def iqr_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per column of a long (column_name, value) table: quartiles, IQR fences
+    and the number of values outside them."""
+    q = grouped_exact_quantiles(long, "column_name", "value", [0.25, 0.75])
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select("q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
-    lower, upper = C.scalars(fences, "lower", "upper")
-    v = F.col(column).cast("double")
-    counted = df.select(((v < lower) | (v > upper)).alias("_out")).agg(F.count_if("_out").alias("outliers"))
-    return C.with_scalars(fences, counted).select(F.lit(column).alias("column_name"), "q1", "q3", "lower",
-                                            "upper", "outliers")
+    fences = q.select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("q3")).select(
+        "column_name", "q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
+    # One fence row per profiled column: a small, bounded broadcast.
+    outside = (long.join(F.broadcast(fences.select("column_name", "lower", "upper")), "column_name")
+                   .groupBy("column_name")
+                   .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
+                        .alias("outliers")))
+    return fences.join(outside, "column_name", "left").select(
+        "column_name", "q1", "q3", "lower", "upper", F.coalesce("outliers", F.lit(0)).alias("outliers"))
+
+
+def iqr_bounds(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
+    """Quartiles, IQR fences and the number of values outside them for one column."""
+    return iqr_fences(_long(df, [column]), k)
 
 
 def iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
     """IQR outlier bounds and counts for line price, freight and payment value."""
     shop = Shop(spark, base)
-    return (iqr_bounds(shop.items, "price")
-            .unionByName(iqr_bounds(shop.items, "freight_value"))
-            .unionByName(iqr_bounds(shop.payments, "payment_value")))
+    long = _long(shop.items, ["price", "freight_value"]).unionByName(_long(shop.payments, ["payment_value"]))
+    return iqr_fences(long)

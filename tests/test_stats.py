@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from mercato.operators.ranking import global_rank, rank_quantile_score, rank_within
-from mercato.operators.stats import exact_quantiles, global_cumsum
+from mercato.operators.stats import exact_quantiles, global_cumsum, grouped_exact_quantiles
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,22 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
         assert got[f"q{i}"] == pytest.approx(w)
 
 
+def test_grouped_exact_quantiles_match_numpy_per_group(spark):
+    # Group "a" holds most rows; group "c" has one value; group "d" only NULLs.
+    rnd = random.Random(11)
+    rows = [("a" if i % 5 else rnd.choice(["b", "c"]), rnd.choice([None, round(rnd.uniform(0, 90), 1), 7.0]))
+            for i in range(800)]
+    rows = [r for r in rows if r[0] != "c"] + [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    qs = [0.25, 0.5, 0.75]
+    got = {r.g: r for r in grouped_exact_quantiles(df, "g", "x", qs).collect()}
+    assert set(got) == {"a", "b", "c"}
+    for g in got:
+        want = np.quantile([v for k, v in rows if k == g and v is not None], qs)
+        for i, w in enumerate(want):
+            assert got[g][f"q{i}"] == pytest.approx(w)
+
+
 def test_exact_quantiles_of_empty_and_single(spark):
     empty = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(empty, "x", [0.5]).first().q0 is None
