@@ -276,3 +276,31 @@ def review_response_lag(spark: SparkSession, base: str) -> DataFrame:
                          C.ratio("reviews", F.sum("reviews").over(w)).alias("share"),
                          C.ratio(F.sum("reviews").over(w.orderBy("lag_hours")), F.sum("reviews").over(w))
                          .alias("cumulative_share"))
+
+
+def category_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly GMV of each product category against its own yearly mean.
+
+    One row per (category, purchase month) with sales, over current lines
+    of current orders: the category's GMV, its share of all GMV that month,
+    the category's mean monthly GMV over its selling months of that calendar
+    year and the seasonal index (GMV / that mean; above 1 is a strong month).
+    Categories are English names where a translation exists, else the
+    original name, else 'unknown'.
+    """
+    shop = Shop(spark, base)
+    lines = (shop.order_lines.join(shop.product_category, "product_id", "left")
+                 .select(F.coalesce("category", F.lit("unknown")).alias("category"), "price",
+                         C.utc_month("order_purchase_timestamp").alias("order_month"))
+                 .filter(F.col("order_month").isNotNull()))
+    monthly = (lines.groupBy("category", "order_month")
+                    .agg(F.coalesce(C.money_sum("price"), C.zero_money()).alias("gmv")))
+    month_total = monthly.groupBy("order_month").agg(F.sum("gmv").alias("_month_gmv"))
+    # At most twelve rows per (category, year): the window works on aggregates only.
+    year = Window.partitionBy("category", F.year("order_month"))
+    mean = F.avg(F.col("gmv").cast("double")).over(year)
+    return (monthly.join(month_total, "order_month")
+                   .select("category", "order_month", "gmv",
+                           C.ratio("gmv", "_month_gmv").alias("month_share"),
+                           mean.alias("year_mean_gmv"),
+                           C.ratio(F.col("gmv").cast("double"), mean).alias("seasonal_index")))

@@ -203,3 +203,35 @@ def fact_sales(spark: SparkSession, base: str) -> DataFrame:
                          .alias("purchase_date_key"),
                          (F.col("order_delivered_customer_date")
                           > F.col("order_estimated_delivery_date")).alias("is_late")))
+
+
+def fact_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Review fact at order grain for joining reviews to orders.
+
+    One row per current order with at least one current review. The order's
+    review is the one with the latest answer (ties: greatest review_id), the
+    same rule every order-level review score uses. Columns: the review, its
+    score, whether title and message hold text, creation and answer times,
+    hours to answer, the number of current reviews on the order, the order's
+    delivery time and whole UTC calendar days from delivery to review
+    creation (NULL when the order is not delivered; negative when the review
+    came first).
+    """
+    shop = Shop(spark, base)
+    r = shop.reviews
+    best = F.max(F.struct("review_answer_timestamp", "review_id", "review_score", "review_comment_title",
+                          "review_comment_message", "review_creation_date"))
+    per_order = (r.groupBy("order_id")
+                  .agg(best.alias("_r"), F.count(F.lit(1)).alias("reviews_on_order")))
+    orders = shop.orders.select("order_id", "order_status",
+                                F.col("order_delivered_customer_date").alias("delivered_at"))
+    created, answered = F.col("_r.review_creation_date"), F.col("_r.review_answer_timestamp")
+    return (per_order.join(orders, "order_id", "inner")
+                     .select("order_id", F.col("_r.review_id").alias("review_id"),
+                             F.col("_r.review_score").alias("review_score"),
+                             C.blank_to_null("_r.review_comment_title").isNotNull().alias("has_title"),
+                             C.blank_to_null("_r.review_comment_message").isNotNull().alias("has_message"),
+                             created.alias("review_creation_date"), answered.alias("review_answer_timestamp"),
+                             C.hours_fraction(answered, created).alias("answer_hours"),
+                             "reviews_on_order", "order_status", "delivered_at",
+                             C.calendar_days(created, "delivered_at").alias("days_delivery_to_review")))

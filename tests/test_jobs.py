@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import business, history, metrics, ml, profile, quality, staging, text, warehouse
+from mercato.plans import business, history, metrics, ml, profile, quality, reports, staging, text, warehouse
 from mercato.plans.refresh import fact_orders
 
 
@@ -69,6 +69,22 @@ def test_odd_tables_run_through_key_jobs(spark, odd):
         fn(spark, odd).collect()
 
 
+def test_scorecards_and_distributions_hold_their_invariants_on_odd_tables(spark, odd):
+    card = reports.seller_scorecard(spark, odd).collect()
+    assert len(card) == len({r.seller_id for r in card})
+    ranks = {}
+    for r in card:
+        ranks.setdefault(r.seller_state, []).append(r.state_rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+    facts = warehouse.fact_reviews(spark, odd).collect()
+    assert len(facts) == len({r.order_id for r in facts}) and all(r.reviews_on_order >= 1 for r in facts)
+    for df, part, share in [(reports.basket_size_distribution(spark, odd), "measure", "share"),
+                            (reports.category_seasonality(spark, odd), "order_month", "month_share"),
+                            (reports.review_response_lag(spark, odd), "review_score", "share")]:
+        totals = df.groupBy(part).agg(F.sum(share).alias("t")).collect()
+        assert totals and all(abs(r.t - 1.0) < 1e-9 for r in totals)
+
+
 def test_stratified_split_is_exact_per_class(spark, small):
     s = ml.stratified_split_query(spark, small)
     per = {(r.label, r.split): r["count"] for r in s.groupBy("label", "split").count().collect()}
