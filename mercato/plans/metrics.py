@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercato.functions import columns as C
 from mercato.operators.ranking import global_rank, rank_quantile_score, value_quantile_bin
 from mercato.plans.model import Shop, enrich, person_summary
+from mercato.session import materialise
 
 
 
@@ -160,13 +161,19 @@ def rfm_quartile_segment(r, f):
              .otherwise("Potential Loyalist"))
 
 
-def _scores(p: DataFrame, q: int, recency: str = "recency") -> DataFrame:
+def _scores(p: DataFrame, q: int, recency: str = "recency", job: str = "rfm_scores") -> DataFrame:
     """Add r_score / f_score / m_score (1..q) to a per-person frame.
 
     F and M rank persons by value, ties by person id, and cut ranks into equal
     groups. R cuts the recency values at their exact quantiles; the most
     recent bin scores q.
+
+    The per-person frame is written once below the shared folder and read
+    back: each range-partitioned rank samples its input before shuffling it,
+    and the two ranks plus the count would otherwise recompute the whole
+    order pipeline several times.
     """
+    p = materialise(p.sparkSession, p, job, "persons")
     n = p.agg(F.count(F.lit(1)).alias("_n"),
                       F.percentile(F.col(recency), [k / q for k in range(q + 1)]).alias("_edges"))
     ranked = global_rank(p, ["frequency", "customer_unique_id"], "_frank")
@@ -189,7 +196,7 @@ def rfm_quartile_segments(spark: SparkSession, base: str) -> DataFrame:
     p = (C.with_scalars(_rfm_base(f), ref)
          .withColumn("recency", F.datediff("_ref", C.utc_date("last_purchase")))
          .drop("_ref", "last_purchase"))
-    s = _scores(p, 4)
+    s = _scores(p, 4, job="rfm_quartile_segments")
     return s.select("customer_unique_id", "recency", "frequency", "monetary",
                     "r_score", "f_score", "m_score",
                     F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
@@ -220,7 +227,7 @@ def mart_customer_360(spark: SparkSession, base: str, as_of: dt.date = AS_OF) ->
                F.max("order_purchase_timestamp").alias("last_order"))
           .withColumn("recency_days", F.datediff(F.lit(as_of), C.utc_date("last_order"))))
     s = _scores(p.withColumnsRenamed({"order_count": "frequency", "lifetime_value": "monetary"}),
-                5, "recency_days")
+                5, "recency_days", job="mart_customer_360")
     return s.select("customer_unique_id", F.col("frequency").alias("order_count"),
                     F.col("monetary").alias("lifetime_value"), "first_order", "last_order",
                     "recency_days", quintile_segment("r_score", "f_score", "m_score").alias("segment"))
