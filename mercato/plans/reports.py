@@ -304,3 +304,66 @@ def category_seasonality(spark: SparkSession, base: str) -> DataFrame:
                            C.ratio("gmv", "_month_gmv").alias("month_share"),
                            mean.alias("year_mean_gmv"),
                            C.ratio(F.col("gmv").cast("double"), mean).alias("seasonal_index")))
+
+
+# Straight-line distance bands in km (lower bound inclusive), in report order.
+DISTANCE_BANDS = [(0, "0-50"), (50, "50-200"), (200, "200-500"), (500, "500-1000"), (1000, "1000-2000"),
+                  (2000, "2000+")]
+EARTH_RADIUS_KM = 6371.0
+
+
+def zip_centroids(spark: SparkSession, base: str) -> DataFrame:
+    """Mean latitude and longitude per zip prefix over all geolocation points.
+
+    One row per prefix, so the table is bounded by the number of prefixes,
+    not by the number of points.
+    """
+    g = Shop(spark, base).raw("geolocation")
+    return g.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
+
+
+def haversine_km(lat1, lng1, lat2, lng2) -> Column:
+    """Great-circle distance in km between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def freight_by_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Freight against the straight-line distance between seller and buyer.
+
+    Current lines of current orders are placed at the centroid of the
+    seller's and the buyer's zip prefix (current records). Per distance band
+    ('unknown' when either centroid is missing): lines, mean distance, mean
+    freight, freight per kg of product weight (lines with a positive weight)
+    and freight as a share of price.
+    """
+    shop = Shop(spark, base)
+    cent = zip_centroids(spark, base)
+    seller_at = (shop.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip"))
+                     .join(cent, "zip", "left").select("seller_id", F.col("lat").alias("s_lat"),
+                                                       F.col("lng").alias("s_lng")))
+    buyer_at = (shop.buyers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip"))
+                    .join(cent, "zip", "left").select("customer_id", F.col("lat").alias("b_lat"),
+                                                      F.col("lng").alias("b_lng")))
+    weight = shop.products.select("product_id", F.when(F.col("product_weight_g") > 0, F.col("product_weight_g"))
+                                  .cast("double").alias("weight_g"))
+    lines = (shop.order_lines.select("order_id", "customer_id", "seller_id", "product_id", "price", "freight_value")
+                 .join(seller_at, "seller_id", "left").join(buyer_at, "customer_id", "left")
+                 .join(weight, "product_id", "left")
+                 .withColumn("km", haversine_km("s_lat", "s_lng", "b_lat", "b_lng")))
+    # Each higher band wraps the lower ones; a NULL distance falls through to 'unknown'.
+    band, order = F.lit("unknown"), F.lit(len(DISTANCE_BANDS))
+    for i, (lo, name) in enumerate(DISTANCE_BANDS):
+        band = F.when(F.col("km") >= lo, F.lit(name)).otherwise(band)
+        order = F.when(F.col("km") >= lo, F.lit(i)).otherwise(order)
+    freight = F.col("freight_value").cast("double")
+    weighed = F.col("weight_g").isNotNull() & F.col("freight_value").isNotNull()
+    return (lines.groupBy(band.alias("distance_band"), order.alias("band_order"))
+                 .agg(F.count(F.lit(1)).alias("lines"), F.avg("km").alias("mean_km"),
+                      F.avg(freight).alias("mean_freight"),
+                      C.ratio(F.sum(F.when(weighed, freight)), F.sum(F.when(weighed, F.col("weight_g") / 1000.0)))
+                      .alias("freight_per_kg"),
+                      C.ratio(F.sum(freight), F.sum(F.col("price").cast("double"))).alias("freight_share_of_price")))
