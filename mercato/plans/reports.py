@@ -367,3 +367,35 @@ def freight_by_distance(spark: SparkSession, base: str) -> DataFrame:
                       C.ratio(F.sum(F.when(weighed, freight)), F.sum(F.when(weighed, F.col("weight_g") / 1000.0)))
                       .alias("freight_per_kg"),
                       C.ratio(F.sum(freight), F.sum(F.col("price").cast("double"))).alias("freight_share_of_price")))
+
+
+# Order value bands (lower bound inclusive, by the order's line price sum), in report order.
+VALUE_BANDS = [(0, "0-50"), (50, "50-100"), (100, "100-200"), (200, "200-500"), (500, "500+")]
+
+
+def installment_uptake_by_value(spark: SparkSession, base: str) -> DataFrame:
+    """How often card payments are split into installments, by order value and month.
+
+    Current credit-card payments (type lower-cased and trimmed) of current
+    orders with a purchase time, grouped by the order's purchase month and
+    value band (line price sum; orders without lines count as 0): card
+    payments, those with more than one installment, their share and the mean
+    installment count.
+    """
+    shop = Shop(spark, base)
+    orders = (shop.orders.filter(F.col("order_purchase_timestamp").isNotNull())
+                  .select("order_id", C.utc_month("order_purchase_timestamp").alias("order_month"))
+                  .join(shop.order_totals.select("order_id", "gmv"), "order_id", "left")
+                  .withColumn("gmv", F.coalesce("gmv", C.zero_money())))
+    band, order = F.lit(VALUE_BANDS[0][1]), F.lit(0)
+    for i, (lo, name) in enumerate(VALUE_BANDS[1:], start=1):
+        band = F.when(F.col("gmv") >= lo, F.lit(name)).otherwise(band)
+        order = F.when(F.col("gmv") >= lo, F.lit(i)).otherwise(order)
+    cards = (shop.payments.filter(C.lower_trim("payment_type") == "credit_card")
+                 .select("order_id", "payment_installments"))
+    split = F.coalesce(F.col("payment_installments") > 1, F.lit(False))
+    return (cards.join(orders, "order_id", "inner")
+                 .groupBy("order_month", band.alias("value_band"), order.alias("band_order"))
+                 .agg(F.count(F.lit(1)).alias("card_payments"), F.count_if(split).alias("installment_payments"),
+                      F.avg(F.col("payment_installments").cast("double")).alias("mean_installments"))
+                 .withColumn("installment_share", C.ratio("installment_payments", "card_payments")))
