@@ -85,6 +85,29 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
                     C.ratio("active", "cohort_size").alias("retention"))
 
 
+def seller_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Sellers selling per months since their first sale month, over cohort size.
+
+    The seller-side view of cohort retention: a seller is active in a month
+    when a current line of a current order purchased that month is theirs;
+    the cohort is the first such month. Lines without a seller are left out.
+    Seller-months are made distinct before anything else, so a seller with
+    a huge share of all lines is reduced map-side to one row per month.
+    """
+    lines = Shop(spark, base).order_lines.filter(F.col("order_purchase_timestamp").isNotNull()
+                                                 & F.col("seller_id").isNotNull())
+    act = lines.select("seller_id", C.utc_month("order_purchase_timestamp").alias("sale_month")).distinct()
+    first = act.groupBy("seller_id").agg(F.min("sale_month").alias("cohort_month"))
+    months = ((F.year("sale_month") - F.year("cohort_month")) * 12
+              + F.month("sale_month") - F.month("cohort_month")).cast("int")
+    active = (act.join(first, "seller_id")
+                 .groupBy("cohort_month", months.alias("months_since")).agg(F.count(F.lit(1)).alias("active")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(sizes, "cohort_month")
+                  .select("cohort_month", "months_since", "active", "cohort_size",
+                          C.ratio("active", "cohort_size").alias("retention")))
+
+
 def cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
     """One row per cohort month with retention at months 0..11 as columns."""
     a = _cohort_activity(spark, base).withColumn("retention", C.ratio("active", "cohort_size"))
