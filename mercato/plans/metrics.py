@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
 from mercato.operators.ranking import global_rank, rank_quantile_score, value_quantile_bin
+from mercato.operators.stats import exact_quantiles
 from mercato.plans.model import Shop, enrich, person_summary
 from mercato.session import materialise
 
@@ -197,8 +198,9 @@ def _scores(p: DataFrame, q: int, recency: str = "recency", job: str = "rfm_scor
     order pipeline several times.
     """
     p = materialise(p.sparkSession, p, job, "persons")
-    n = p.agg(F.count(F.lit(1)).alias("_n"),
-                      F.percentile(F.col(recency), [k / q for k in range(q + 1)]).alias("_edges"))
+    edges = exact_quantiles(p, recency, [k / q for k in range(q + 1)]).select(
+        F.array(*[F.col(f"q{k}") for k in range(q + 1)]).alias("_edges"))
+    n = C.with_scalars(p.agg(F.count(F.lit(1)).alias("_n")), edges)
     ranked = global_rank(p, ["frequency", "customer_unique_id"], "_frank")
     ranked = global_rank(ranked, ["monetary", "customer_unique_id"], "_mrank")
     return (C.with_scalars(ranked, n)
