@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Callable
 
 # White space as Unicode defines it, which the tokenizers' split patterns use.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A chunk takes the white space before it along. No piece of the split pattern reaches over its end.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Chunks that a Python worker remembers, about 100 MB of them.
