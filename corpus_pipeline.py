@@ -9,10 +9,17 @@ from mercato.llm import queries
 from mercato.llm.byte_bpe import encode_documents
 from mercato.llm.lines import drop_shared_lines
 from mercato.llm.phrases import find_phrases
+from mercato.llm.quality import quality_selection
 from mercato.llm.simhash import simhash_groups
 from mercato.session import materialise
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that the quality selection takes."""
+    chosen = quality_selection(docs, queries.table(spark, sf_dir, "labels"))
+    return docs.join(chosen.filter("kept").select("doc_id"), "doc_id", "left_semi")
+
+
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds; ``n_chars`` follows the text."""
     kept = drop_shared_lines(docs)
@@ -37,6 +44,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality", good_documents),
     ("line dedup", without_shared_lines),
     ("near duplicates", one_of_near_duplicates),
     ("benchmark decontamination", without_benchmark_text),

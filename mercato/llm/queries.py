@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.byte_bpe import decode_documents, encode_documents
+from mercato.llm.html_text import fit_trees, main_text
+from mercato.llm.language_model import score_texts
 from mercato.llm.lines import drop_shared_lines
 from mercato.llm.phrases import covered_words, find_phrases
+from mercato.llm.quality import quality_selection
 from mercato.llm.shards import byte_shards
 from mercato.llm.simhash import simhash_groups
 from mercato.llm.token_files import token_index, write_tokens
+from mercato.llm.vectors import vector_groups
 from mercato.session import run_dir
 
 
@@ -76,3 +80,28 @@ def token_file_index(spark: SparkSession, base: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     write_tokens(table(spark, base, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return token_index(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document, learnt from four fifths of them."""
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+    scores = score_texts(table(spark, base, "documents"), training=fold != 1)
+    return scores.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of every document for good text, and whether it is kept."""
+    return quality_selection(table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate component of every embedding among those of its label."""
+    groups = vector_groups(table(spark, base, "embeddings"), cosine=0.98)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text(table(spark, base, "pages"), fit_trees(spark))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
