@@ -119,8 +119,9 @@ def review_bucket(score) -> Column:
 
 
 def md5_key(*parts, sep: str = "-") -> Column:
-    """Lower-hex MD5 of the parts joined by ``sep`` (surrogate key)."""
-    return F.md5(F.concat_ws(sep, *[col(p).cast("string") for p in parts]))
+    """Lower-hex MD5 of the parts joined by ``sep`` (surrogate key); NULL if a part is NULL."""
+    joined = [x for p in parts for x in (F.lit(sep), col(p).cast("string"))][1:]
+    return F.md5(F.concat(*joined))
 
 
 def ratio(num, den) -> Column:

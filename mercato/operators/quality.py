@@ -88,7 +88,7 @@ def gate(results: DataFrame) -> DataFrame:
     ``results`` is a small summary frame (one row per check).
     """
     failed = results.filter((F.col("severity") == "error") & ~F.col("passed")).select("check_name")
-    names = [r.check_name for r in failed.limit(20).collect()]
+    names = [r.check_name for r in failed.collect()]
     if names:
         raise AssertionError(f"quality gate failed: {', '.join(names)}")
     return results

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.session import materialise
+
 
 def global_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str = "cum",
                   partitions: int | None = None) -> DataFrame:
@@ -43,7 +45,8 @@ def global_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str =
             yield pa.RecordBatch.from_arrays(b.columns + [cs], schema=pa.schema(
                 list(b.schema) + [pa.field("_local", pa.float64())]))
 
-    local = parts.mapInArrow(running, schema)
+    # Written once, so that the totals below see the same partitioning as the rows.
+    local = materialise(df.sparkSession, parts.mapInArrow(running, schema), "global_cumsum")
     totals = local.groupBy("_pid").agg(F.max("_local").alias("_t"))
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))

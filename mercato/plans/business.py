@@ -289,3 +289,46 @@ def approx_modal_category(spark: SparkSession, base: str) -> DataFrame:
         F.expr("approx_top_k(product_category_name, 1)").alias("_top"))
     return top.select("order_id", F.col("_top")[0]["item"].alias("top_category"),
                       F.col("_top")[0]["count"].cast("bigint").alias("top_count"))
+
+
+def gmv_month_state_category(spark: SparkSession, base: str) -> DataFrame:
+    """GMV and lines per purchase month, customer state and product category
+    together, the cube behind the dashboard's category filters."""
+    shop = Shop(spark, base)
+    lines = _category_or_unknown(shop, shop.order_lines.join(
+        shop.buyer_person.select("customer_id", "customer_state"), "customer_id", "left"))
+    return (lines.groupBy(C.utc_month("order_purchase_timestamp").alias("month"), "customer_state", "category")
+                 .agg(F.coalesce(C.money_sum("price"), C.zero_money()).alias("gmv"), F.count("*").alias("n_items")))
+
+
+def freight_by_items_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares line of an order's freight on its number of items: do
+    larger baskets ship dearer?"""
+    orders = Shop(spark, base).order_lines.groupBy("order_id").agg(
+        F.count("*").cast("double").alias("items"),
+        F.coalesce(F.sum("freight_value"), F.lit(0)).cast("double").alias("freight"))
+    varied = F.min("items") < F.max("items")
+    return orders.agg(F.count("*").alias("orders"), F.when(varied, F.regr_slope("freight", "items")).alias("slope"),
+                      F.when(varied, F.regr_intercept("freight", "items")).alias("intercept"),
+                      F.when(varied & (F.min("freight") < F.max("freight")),
+                             F.pow(F.corr("freight", "items"), F.lit(2))).alias("r_squared"))
+
+
+def seller_churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Months in which a seller's lines fell below half of their mean over the
+    three months before, with the monthly revenue of those months. Months
+    without lines count, so sellers who stopped selling show up."""
+    shop = Shop(spark, base)
+    sold = (shop.order_lines.groupBy("seller_id", C.utc_month("order_purchase_timestamp").alias("month"))
+                .agg(F.count("*").alias("lines"), F.sum("price").alias("revenue")))
+    last = shop.orders.agg(F.max(C.utc_month("order_purchase_timestamp")).alias("last"))
+    months = C.with_scalars(sold.groupBy("seller_id").agg(F.min("month").alias("first")), last).select(
+        "seller_id", "first", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    before = Window.partitionBy("seller_id").orderBy("month").rowsBetween(-3, -1)
+    filled = months.join(sold, ["seller_id", "month"], "left").select(
+        "seller_id", "month", "first", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+    return (filled.withColumn("trailing_mean_lines", F.avg("lines").over(before))
+                  .withColumn("revenue_at_risk", F.avg("revenue").over(before))
+                  .filter((F.col("month") >= F.add_months("first", 3)) & (F.col("lines") * 2 < F.col("trailing_mean_lines")))
+                  .select("seller_id", "month", "lines", "trailing_mean_lines", "revenue_at_risk"))

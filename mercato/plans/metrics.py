@@ -175,14 +175,14 @@ def rfm_rule_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Quartile segments, first matching rule wins (r, f are the 1..4 scores).
-def rfm_quartile_segment(r, f):
-    r, f = C.col(r), C.col(f)
-    return (F.when((r == 4) & (f == 4), "Champion")
-             .when((r >= 3) & (f >= 3), "Loyal Customer")
-             .when(r == 4, "Recent Customer")
-             .when((r == 2) & (f >= 2), "At Risk")
-             .when(r <= 1, "Lost")
-             .otherwise("Potential Loyalist"))
+def activity_segment(r, f, m, q: int):
+    """Segment from 1..q scores along two questions that call for different
+    campaigns: did the person buy lately (upper half of recency), and is the
+    person worth more than most (frequency and value scores together above the
+    middle)?"""
+    lately, worth = C.col(r) * 2 > q, C.col(f) + C.col(m) > q + 1
+    return (F.when(lately & worth, "Core").when(lately, "Developing")
+             .when(worth, "Win back").otherwise("Inactive"))
 
 
 def _scores(p: DataFrame, q: int, recency: str = "recency", job: str = "rfm_scores") -> DataFrame:
@@ -226,16 +226,7 @@ def rfm_quartile_segments(spark: SparkSession, base: str) -> DataFrame:
                     "r_score", "f_score", "m_score",
                     F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                              F.col("m_score").cast("string")).alias("rfm_score"),
-                    rfm_quartile_segment("r_score", "f_score").alias("segment"))
-
-
-def quintile_segment(r, f, m):
-    r, f, m = C.col(r), C.col(f), C.col(m)
-    return (F.when((r >= 4) & (f >= 4), "Champions")
-             .when((r >= 4) & (f <= 2), "New / promising")
-             .when((r <= 2) & (m >= 4), "At-risk high-value")
-             .when(r <= 2, "Lost / dormant")
-             .otherwise("Need attention"))
+                    activity_segment("r_score", "f_score", "m_score", 4).alias("segment"))
 
 
 AS_OF = dt.date(2018, 11, 1)
@@ -255,7 +246,7 @@ def mart_customer_360(spark: SparkSession, base: str, as_of: dt.date = AS_OF) ->
                 5, "recency_days", job="mart_customer_360")
     return s.select("customer_unique_id", F.col("frequency").alias("order_count"),
                     F.col("monetary").alias("lifetime_value"), "first_order", "last_order",
-                    "recency_days", quintile_segment("r_score", "f_score", "m_score").alias("segment"))
+                    "recency_days", activity_segment("r_score", "f_score", "m_score", 5).alias("segment"))
 
 
 # ---- delivery --------------------------------------------------------------

@@ -58,7 +58,7 @@ def conformed_locations(spark: SparkSession, base: str) -> DataFrame:
         return F.when(F.length(t) > 0, t)
 
     def tidy_state(c):
-        t = C.upper_trim(c)
+        t = F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
         return F.when(F.length(t) > 0, t)
 
     b = current(read_raw(spark, base, "buyers"), ["customer_id"]).select(

@@ -81,3 +81,15 @@ def materialise(spark: SparkSession, df, job: str, name: str = "data"):
     path = os.path.join(run_dir(spark, job), name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
+    """Numbered subfolders of ``folder`` that hold ``marker``, ascending. Works on
+    any storage that the session reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [s.getPath() for s in fs.listStatus(root)]
+    return sorted(int(p.getName()) for p in found if p.getName().isdigit() and fs.exists(path(p, marker)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.dedup import CHANGE_ORDER, latest
+from mercato.session import stored_versions
 
 
 # ---- one load at a time -----------------------------------------------------------
@@ -67,7 +68,7 @@ def apply_load(spark: SparkSession, state_dir: str, batch: DataFrame, keys: Sequ
     folder (earlier versions are never touched, so a failed run leaves the
     previous version intact).
     """
-    versions = sorted(int(v) for v in _list_versions(state_dir))
+    versions = stored_versions(spark, state_dir, "bookmark/_SUCCESS")
     prev = versions[-1] if versions else None
     target = spark.read.parquet(os.path.join(state_dir, str(prev), "target")) if prev is not None else None
     bookmark = None
@@ -85,13 +86,6 @@ def apply_load(spark: SparkSession, state_dir: str, batch: DataFrame, keys: Sequ
     return spark.read.parquet(os.path.join(nxt, "target"))
 
 
-def _list_versions(folder: str):
-    local = folder.removeprefix("file:")
-    if not os.path.isdir(local):
-        return []
-    return [d for d in os.listdir(local) if d.isdigit()]
-
-
 # ---- many loads at once ----------------------------------------------------------
 def bookmarks(df: DataFrame, load: str = "batch_name", key: str = "updated_at") -> DataFrame:
     """Bookmark in force before and after each load.

@@ -26,22 +26,11 @@ from pyspark.sql import types as T
 
 from mercato.operators.dedup import latest
 from mercato.plans.history import REVIEW_KEY, review_history
+from mercato.session import stored_versions
 
 REVIEW_UPSERT_KEY = ["review_id", "order_id"]
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
-
-
-def _versions(folder: str) -> list[int]:
-    local = folder.removeprefix("file:")
-    if not os.path.isdir(local):
-        return []
-    return sorted(int(d) for d in os.listdir(local)
-                  if d.isdigit() and os.path.exists(os.path.join(local, d, "_SUCCESS")))
-
-
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None = None):
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
@@ -59,7 +48,7 @@ def upsert_deltas(target: str, keys: Sequence[str]):
 
 def read_upserted(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """The keyed table: newest row per key over all deltas."""
-    deltas = [os.path.join(target, str(v)) for v in _versions(target)]
+    deltas = [os.path.join(target, str(v)) for v in stored_versions(spark, target)]
     return latest(spark.read.parquet(*deltas), keys)
 
 
@@ -77,16 +66,17 @@ def history_writer(spark: SparkSession, target: str):
     """foreachBatch writer: apply the micro-batch to the latest stored history."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = os.path.join(target, str(batch_id))
-        if _exists(out):
+        versions = stored_versions(spark, target)
+        if batch_id in versions:
             return
-        before = [v for v in _versions(target) if v < batch_id]
+        before = [v for v in versions if v < batch_id]
         history = spark.read.parquet(os.path.join(target, str(before[-1]))) if before else None
         review_history(batch, history).write.mode("overwrite").parquet(out)
     return write
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, str(_versions(target)[-1])))
+    return spark.read.parquet(os.path.join(target, str(stored_versions(spark, target)[-1])))
 
 
 def run_reviews_history(spark: SparkSession, source: str, schema: T.StructType, target: str,
