@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -12,17 +13,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from mercato.llm.chunks import chunked
+from mercato.llm.byte_bpe import BYTE_CHARS
+from mercato.llm.chunks import REMEMBERED, chunked
 from mercato.llm.prefix import prefix_sums
 
+# A word of Latin letters with the blank before it, and the marks after it. Byte-level tokenizers split it there only.
+WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
+
 
 @functools.cache
 def encoder(path: str) -> Callable[[str], bytes]:
-    """Encoder of a tokenizer file; a Python worker loads it once."""
+    """Encoder of a byte-level BPE tokenizer file; a Python worker loads it once.
+
+    Plain words go straight to the tokenizer's merges, which takes half the time
+    of its whole chain; all other text takes the chain.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # the names of special tokens in a text are ordinary text
-    return chunked(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    merge = tokenizer.model.tokenize
+
+    @functools.lru_cache(REMEMBERED)
+    def piece(text: str) -> list[int]:
+        return [t.id for t in merge(text.encode().decode("latin-1").translate(BYTE_CHARS))]
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        words = [WORD.fullmatch(c) for c in chunks]
+        others = iter(tokenizer.encode_batch_fast([c for c, w in zip(chunks, words) if not w], add_special_tokens=False))
+        return [piece(w[1]) + piece(w[2]) if w else next(others).ids for w in words]
+
+    return chunked(encode)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
