@@ -332,3 +332,27 @@ def seller_churn_risk(spark: SparkSession, base: str) -> DataFrame:
                   .withColumn("revenue_at_risk", F.avg("revenue").over(before))
                   .filter((F.col("month") >= F.add_months("first", 3)) & (F.col("lines") * 2 < F.col("trailing_mean_lines")))
                   .select("seller_id", "month", "lines", "trailing_mean_lines", "revenue_at_risk"))
+
+
+def category_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Categories bought together in one order, with support, confidence and lift.
+
+    An order counts once for each of its distinct categories. Pairs are formed
+    inside an order's category set, which the catalogue bounds, and are counted
+    before any shuffle. The pair of a category with itself counts its orders.
+    """
+    shop = Shop(spark, base)
+    baskets = (shop.order_lines.join(shop.product_category, "product_id").filter(F.col("category").isNotNull())
+                   .groupBy("order_id").agg(F.collect_set("category").alias("held")))
+    pairs = (baskets.select("held", F.explode("held").alias("category"))
+                    .select("category", F.explode("held").alias("other_category"))
+                    .groupBy("category", "other_category").agg(F.count("*").alias("orders_together")))
+    alone = pairs.filter("category = other_category")
+    orders = alone.select("category", F.col("orders_together").alias("a"))
+    other_orders = alone.select("other_category", F.col("orders_together").alias("b"))
+    together = pairs.filter("category <> other_category").join(orders, "category").join(other_orders, "other_category")
+    n, both = F.col("n"), F.col("orders_together")
+    return C.with_scalars(together, baskets.agg(F.count("*").alias("n"))).select(
+        "category", "other_category", "orders_together", (both / n).alias("support"),
+        (both / F.col("a")).alias("confidence"),
+        (both.cast("double") * n / (F.col("a").cast("double") * F.col("b"))).alias("lift"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
 from mercato.operators.dedup import latest
-from mercato.operators.scd2 import (check_versions, merge_timestamp_versions, value_ranges,
+from mercato.operators.scd2 import (check_versions, merge_timestamp_versions, timestamp_versions, value_ranges,
                                     versions_with_deletes)
-from mercato.session import run_dir
+from mercato.plans.model import Shop
+from mercato.session import materialise, run_dir
 from mercato.sources.raw import read_raw
 
 REVIEW_KEY = ["review_id", "order_id"]
@@ -87,3 +88,44 @@ def review_score_history(spark: SparkSession, base: str) -> DataFrame:
     return v.select("review_id", "review_score", "valid_from", "valid_to", "is_current",
                     F.col("first_review_score").alias("first_score"),
                     F.col("last_review_score").alias("last_score"))
+
+
+def dim_geolocation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of every zip prefix's current point, written as a table.
+
+    Each load offers its latest point of a zip prefix; one that is newer than all
+    points of earlier loads opens a version. Late, repeated and re-read points
+    change nothing.
+    """
+    zip_code = "geolocation_zip_code_prefix"
+    offered = latest(read_raw(spark, base, "geolocation"), [zip_code, "batch_name"],
+                     ["updated_at", "_sdc_batched_at", "_sdc_sequence"])
+    versions = timestamp_versions(offered, [zip_code], "updated_at", "batch_name")
+    return materialise(spark, versions.select(
+        C.md5_key(zip_code, utc_text("valid_from")).alias("id"), zip_code, "geolocation_lat", "geolocation_lng",
+        "geolocation_city", "geolocation_state", "valid_from", "valid_to", "is_current"), "dim_geolocation_history")
+
+
+def sales_as_sold(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines with their product's category and weight as of the purchase.
+
+    Every product version holds from its change to the next one, the first also
+    before its change. So each line meets exactly one version of its product.
+    """
+    shop = Shop(spark, base)
+    changes = Window.partitionBy("product_id").orderBy("updated_at")
+    versions = latest(shop.raw("products"), ["product_id", "updated_at"], ["_sdc_sequence"]).select(
+        "product_id", F.col("product_category_name").alias("category_as_sold"),
+        F.col("product_weight_g").alias("weight_as_sold"),
+        F.when(F.row_number().over(changes) > 1, F.col("updated_at")).alias("holds_from"),
+        F.lead("updated_at").over(changes).alias("holds_to"),
+        F.last("product_category_name").over(changes.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("category_now"))
+    sold = F.col("order_purchase_timestamp")
+    started = F.col("holds_from").isNull() | (F.col("holds_from") <= sold)
+    ended = F.coalesce(F.col("holds_to") <= sold, F.lit(False))
+    lines = shop.order_lines.withColumnRenamed("product_id", "sold_id")
+    return lines.join(versions, (F.col("sold_id") == F.col("product_id")) & started & ~ended, "left").select(
+        "order_id", "order_item_id", F.col("sold_id").alias("product_id"), "price", "category_as_sold",
+        "weight_as_sold", "category_now",
+        C.null_safe_changed("category_as_sold", "category_now").alias("recategorised"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
@@ -141,3 +141,23 @@ def iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
     shop = Shop(spark, base)
     long = _long(shop.items, ["price", "freight_value"]).unionByName(_long(shop.payments, ["payment_value"]))
     return iqr_fences(long)
+
+
+def load_health(spark: SparkSession, base: str, loads_before: int = 7, drop: float = 0.2, max_hours: float = 26) -> DataFrame:
+    """Row count and age of every load of every table, with flags.
+
+    ``volume_drop``: more than ``drop`` below the mean of the ``loads_before`` loads
+    before it. ``was_stale``: more than ``max_hours`` after the load before it.
+    """
+    loads = reduce(DataFrame.unionByName, [
+        read_raw(spark, base, name).groupBy("batch_name").agg(
+            F.count("*").alias("load_rows"), F.max("_sdc_batched_at").alias("loaded_at"))
+        .withColumn("table_name", F.lit(name)) for name in RAW_TABLES if name != "category_translation"])
+    earlier = Window.partitionBy("table_name").orderBy("batch_name")
+    rated = (loads.withColumn("trailing_mean", F.avg("load_rows").over(earlier.rowsBetween(-loads_before, -1)))
+                  .withColumn("hours_since_previous", C.hours_fraction("loaded_at", F.lag("loaded_at").over(earlier))))
+    return rated.select(
+        "table_name", "batch_name", "load_rows", "trailing_mean",
+        F.coalesce(F.col("load_rows") < F.col("trailing_mean") * (1 - drop), F.lit(False)).alias("volume_drop"),
+        "loaded_at", "hours_since_previous",
+        F.coalesce(F.col("hours_since_previous") > max_hours, F.lit(False)).alias("was_stale"))
