@@ -7,8 +7,10 @@ after it.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +78,12 @@ PT_EN_TERMS = {
     "avo": "grandmother", "maca": "apple", "pao": "bread", "agua": "water",
     "coracao": "heart", "onibus": "bus", "acao": "action",
 }
+
+
+def without_accents(text) -> Column:
+    """Lower-case text in Unicode's compatibility decomposition, its marks removed."""
+    @F.pandas_udf("string")
+    def decomposed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFKD", t), na_action="ignore")
+
+    return F.regexp_replace(decomposed(F.lower(text)), r"\p{M}", "")

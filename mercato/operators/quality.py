@@ -21,6 +21,15 @@ class Check:
     name: str
     fails: Column            # TRUE for a failing row; NULL counts as passing
     severity: str = "error"
+    applies: Column | None = None  # TRUE for the rows that the check covers; all if not given
+
+    @property
+    def covered(self) -> Column:
+        return F.lit(True) if self.applies is None else F.coalesce(self.applies, F.lit(False))
+
+    @property
+    def failing(self) -> Column:
+        return self.covered & F.coalesce(self.fails, F.lit(False))
 
 
 def unique_key_failures(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +60,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table: str | None = None)
 
     All checks of one table are counted in a single pass over it.
     """
-    agg = df.agg(*[F.count_if(F.coalesce(c.fails, F.lit(False))).alias(f"_c{i}")
+    agg = df.agg(*[F.count_if(c.failing).alias(f"_c{i}")
                    for i, c in enumerate(checks)])
     rows = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
                               F.lit(table).cast("string").alias("table_name"),
@@ -62,12 +71,21 @@ def run_checks(df: DataFrame, checks: Sequence[Check], table: str | None = None)
                .withColumn("passed", F.col("failed_rows") == 0))
 
 
+def coverage(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """check_name, ``checked`` (rows it covers), ``failed`` and ``passed`` of each
+    check, counted in one pass over ``df``."""
+    counts = df.agg(*[F.struct(F.lit(c.name).alias("check_name"), F.count_if(c.covered).alias("checked"),
+                               F.count_if(c.failing).alias("failed")).alias(f"_c{i}") for i, c in enumerate(checks)])
+    return (counts.select(F.explode(F.array(*counts.columns)).alias("r")).select("r.*")
+                  .withColumn("passed", F.col("failed") == 0))
+
+
 def store_failures(df: DataFrame, checks: Sequence[Check], folder: str) -> dict[str, str]:
     """Write the failing rows of each check to ``folder/<check name>``."""
     out = {}
     for c in checks:
         path = os.path.join(folder, c.name.replace("/", "_"))
-        df.filter(F.coalesce(c.fails, F.lit(False))).write.mode("overwrite").parquet(path)
+        df.filter(c.failing).write.mode("overwrite").parquet(path)
         out[c.name] = path
     return out
 

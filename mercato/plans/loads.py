@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.plans.warehouse import collapse_geolocation
 from mercato.session import run_dir
 from mercato.sources.incremental import append_history, replay_bookmark_loads, replay_upserts_keep_created
-from mercato.sources.raw import read_raw
+from mercato.sources.modes import MODES, check_request, load, read_target
+from mercato.sources.raw import RAW_TABLES, read_raw
 
 
 def incremental_bookmark_load(spark: SparkSession, base: str) -> DataFrame:
@@ -40,3 +43,29 @@ def geolocation_append_history(spark: SparkSession, base: str) -> DataFrame:
     append_history(g, path)
     hist = spark.read.parquet(path).select(*g.columns)
     return collapse_geolocation(hist)
+
+
+def load_by_mode(spark: SparkSession, base: str, modes=MODES,
+                 tables=tuple(t for t in RAW_TABLES if t != "category_translation")) -> DataFrame:
+    """Load every raw table year by year in every mode, each into its own target.
+
+    Returns the applied mode, the rows inserted and overwritten over all loads
+    and the rows that the target holds in the end.
+    """
+    requests = [(table, mode) for table in tables for mode in modes]
+    for request in requests:
+        check_request(*request)
+    folder, year = run_dir(spark, "load_by_mode"), F.regexp_extract("batch_name", r"_(\d{4})", 1)
+
+    def load_years(request: tuple[str, str]) -> tuple[str, str, str, int, int, int]:
+        table, mode = request
+        raw, target = read_raw(spark, base, table), os.path.join(folder, table, mode)
+        years = sorted(r.year for r in raw.select(year.alias("year")).distinct().collect())
+        done = [load(spark, raw.filter(year == y), table, mode, target) for y in years]
+        rows = read_target(spark, target).count() if done else 0
+        return table, mode, done[-1][0] if done else mode, sum(d[1] for d in done), sum(d[2] for d in done), rows
+
+    with ThreadPoolExecutor(8) as pool:  # the targets are independent of each other
+        report = list(pool.map(load_years, requests))
+    return spark.createDataFrame(report, "table_name string, mode string, applied_mode string, "
+                                         "inserted_rows bigint, updated_rows bigint, target_rows bigint")

@@ -6,15 +6,15 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
-from mercato.operators.quality import Check, any_null, run_checks, unique_key_failures
+from mercato.operators.quality import Check, any_null, coverage, run_checks, store_failures, unique_key_failures
 from mercato.plans.business import mart_monthly_revenue
 from mercato.plans.model import Shop
-from mercato.session import run_dir
-from mercato.sources.raw import read_raw
+from mercato.session import materialise, run_dir
+from mercato.sources.raw import SCHEMAS, read_raw
 
 AS_OF = dt.datetime(2018, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -140,3 +140,55 @@ def dq_reconcile_totals(spark: SparkSession, base: str) -> DataFrame:
                         F.coalesce(F.col("mart_gmv").cast("decimal(22,2)"), zero).alias("mart_gmv"))
                 .withColumn("difference", (F.col("mart_gmv") - F.col("fact_gmv")).cast("decimal(23,2)"))
                 .withColumn("passed", F.col("difference") == 0))
+
+
+TYPED_COLUMNS = [("shop_orders", c) for c in (
+    "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+    "order_delivered_customer_date", "order_estimated_delivery_date")] + [
+    ("order_items", "price"), ("order_items", "freight_value"), ("order_payments", "payment_value")]
+
+
+def latest_month(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row: the last purchase month with lines, its share of lines without a
+    price and mean order value, and the range of both over all earlier months."""
+    per_order = (items.join(orders.select("order_id", C.utc_month("order_purchase_timestamp").alias("month")), "order_id")
+                      .filter(F.col("month").isNotNull()).groupBy("month", "order_id")
+                      .agg(F.count("*").alias("lines"), F.count("price").alias("priced"),
+                           F.coalesce(C.money_sum("price"), C.zero_money()).alias("value")))
+    months = per_order.groupBy("month").agg(
+        (F.sum(F.col("lines") - F.col("priced")) / F.sum("lines")).alias("null_rate"),
+        (F.sum("value").cast("double") / F.count("*")).alias("mean_value"))
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # one row per month
+    ranges = months.select("month", "null_rate", "mean_value", F.max("null_rate").over(earlier).alias("highest_rate"),
+                           F.min("mean_value").over(earlier).alias("lowest_mean"),
+                           F.max("mean_value").over(earlier).alias("highest_mean"))
+    return ranges.agg(F.max(F.struct(*ranges.columns)).alias("m")).select("m.*")
+
+
+def gold_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Checks of the current sales data: rules for some rows only, column pairs,
+    declared types, and the last month against its history.
+
+    The failing rows of each check are stored below the shared folder.
+    """
+    shop = Shop(spark, base)
+    tables = {name: shop.current(name) for name in ("shop_orders", "order_items", "order_payments")}
+    types = spark.createDataFrame(
+        [(t, c, SCHEMAS[t][c].dataType.simpleString(), tables[t].schema[c].dataType.simpleString()) for t, c in TYPED_COLUMNS],
+        "table_name string, column_name string, declared string, found string")
+    orders, items, payments = (materialise(spark, df, "gold_quality_report", name) for name, df in tables.items())
+    bought, approved, delivered = map(F.col, ("order_purchase_timestamp", "order_approved_at", "order_delivered_customer_date"))
+    month = materialise(spark, latest_month(orders, items), "gold_quality_report", "latest_month")
+    checks = [
+        (orders, [Check("delivered_after_purchase", ~F.coalesce(delivered > bought, F.lit(False)), applies=delivered.isNotNull()),
+                  Check("approved_from_purchase", ~F.coalesce(approved >= bought, F.lit(False)), applies=approved.isNotNull())]),
+        (payments, [Check("payment_not_negative", F.col("payment_value") < 0, applies=F.col("payment_value").isNotNull())]),
+        (items, [Check("product_known", F.col("product_id").isNull(), applies=F.col("order_item_id").isNotNull())]),
+        (types, [Check("declared_types", F.col("declared") != F.col("found"))]),
+        (month, [Check("price_null_rate", F.col("null_rate") > F.col("highest_rate")),
+                 Check("mean_order_value", ~F.col("mean_value").between(F.col("lowest_mean"), F.col("highest_mean")))]),
+    ]
+    failures = run_dir(spark, "gold_quality_report")
+    for df, of_table in checks:
+        store_failures(df, of_table, failures)
+    return reduce(DataFrame.unionByName, [coverage(df, of_table) for df, of_table in checks])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercato.functions import text as X
 from mercato.functions.columns import blank_to_null
 from mercato.operators.dedup import CHANGE_ORDER, current
+from mercato.plans.model import Shop
 from mercato.sources.raw import read_raw
 
 HIST_BINS = 50
@@ -95,3 +96,27 @@ def translated_term_freq(spark: SparkSession, base: str, dictionary: DataFrame |
                 .groupBy(F.coalesce("english", "token").alias("term"))
                 .agg(F.sum("count").alias("count"),
                      F.array_sort(F.collect_set("token")).alias("source_terms")))
+
+
+# Portuguese function words that say nothing about a product.
+FUNCTION_WORDS = """ainda ate com como das dos ela ele essa esse esta este foi isso mais mas meu minha muito nao nas nos
+para pela pelo por que sem ser seu sua tambem tem uma voce""".split()
+
+
+def review_topic_by_category(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The ``n`` most used terms of 1 and 2 star reviews per product category.
+
+    A review counts once for each category among its order's lines. Terms are
+    counted before they are ranked, so a category holds one row per term.
+    """
+    shop = Shop(spark, base)
+    bad = current(shop.raw("order_reviews"), ["review_id", "order_id"]).filter(F.col("review_score").isin(1, 2))
+    terms = F.regexp_extract_all(X.without_accents("review_comment_message"), F.lit(r"(\p{L}{3,})"), F.lit(1))
+    worded = bad.filter(F.col("review_comment_message").isNotNull()).select("order_id", terms.alias("terms"))
+    ordered = (shop.items.join(shop.product_category, "product_id", "left")
+                   .select("order_id", F.coalesce("category", F.lit("unknown")).alias("category")).distinct())
+    uses = (worded.join(ordered, "order_id").select("category", F.explode("terms").alias("term"))
+                  .filter(~F.col("term").isin(FUNCTION_WORDS))
+                  .groupBy("category", "term").agg(F.count("*").alias("uses")))
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.col("uses").desc(), "term"))
+    return uses.withColumn("term_rank", rank).filter(F.col("term_rank") <= n).select("category", "term_rank", "term", "uses")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from mercato.operators.quality import Check, gate, run_checks, unique_key_failures
+from mercato.operators.quality import Check, coverage, gate, run_checks, unique_key_failures
 
 import pytest
 
@@ -25,3 +25,10 @@ def test_gate_raises_only_on_error_severity(spark):
     bad = spark.createDataFrame([("e", "error", 1, False)], "check_name string, severity string, failed_rows long, passed boolean")
     with pytest.raises(AssertionError):
         gate(bad)
+
+
+def test_a_check_covers_only_rows_that_meet_its_condition(spark):
+    df = spark.createDataFrame([(1, 2), (3, 2), (3, None), (None, 2)], "a int, b int")
+    check = Check("a_below_b", ~(F.col("a") < F.col("b")), applies=F.col("b").isNotNull())
+    assert [tuple(r) for r in coverage(df, [check]).collect()] == [("a_below_b", 3, 1, False)]
+    assert [r.failed_rows for r in run_checks(df, [check]).collect()] == [1]
