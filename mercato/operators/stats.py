@@ -62,9 +62,8 @@ def grouped_exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[
     Linear interpolation between order statistics at position (n - 1) * q,
     as numpy / pandas / Spark ``percentile`` do. Values are counted per
     (group, value), numbered with one running count over (group, value), and
-    the order statistics are picked by position. Positions are unique across
-    groups, so a range match alone finds them; the probe table (2 x len(qs)
-    rows per group) is broadcast, which suits grouping by a handful of
+    the order statistics are picked by position inside their group. The probe
+    table (2 x len(qs) rows per group) is broadcast, which suits grouping by a handful of
     column names, as the profiling jobs do.
     """
     counts = (df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
@@ -80,7 +79,8 @@ def grouped_exact_quantiles(df: DataFrame, group: str, value: str, qs: Sequence[
         F.struct(F.lit("lo").alias("_side"), (F.col("_off") + F.floor("_pos")).alias("_at")),
         F.struct(F.lit("hi").alias("_side"), (F.col("_off") + F.ceil("_pos")).alias("_at")))).alias("p")).select(
         "_pg", "_qi", "_pos", "p._side", "p._at")
-    hit = cum.join(F.broadcast(probes), (F.col("_at") >= F.col("_start")) & (F.col("_at") < F.col("_end")))
+    hit = cum.join(F.broadcast(probes), F.col("_g").eqNullSafe(F.col("_pg"))
+                   & (F.col("_at") >= F.col("_start")) & (F.col("_at") < F.col("_end")))
     picked = (hit.groupBy("_pg", "_qi", "_pos")
                  .agg(F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
                       F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi")))

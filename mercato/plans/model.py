@@ -68,9 +68,8 @@ class Shop:
 
     @cached_property
     def translation(self) -> DataFrame:
-        """Category dictionary: a static seed of a few dozen rows, broadcast to joins."""
-        return F.broadcast(self.raw("category_translation").select(
-            "product_category_name", "product_category_name_english"))
+        """Category dictionary: a static seed of a few dozen rows."""
+        return self.raw("category_translation").select("product_category_name", "product_category_name_english")
 
     # ---- derived lookups -----------------------------------------------
     @cached_property

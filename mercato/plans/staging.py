@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
 from mercato.operators.dedup import CHANGE_ORDER, current, latest
-from mercato.operators.stats import exact_quantiles
+from mercato.operators.stats import grouped_exact_quantiles
 from mercato.plans.model import Shop
 from mercato.sources.raw import SINGER_COLUMNS, read_raw
 
@@ -105,13 +105,16 @@ def clean_products(spark: SparkSession, base: str) -> DataFrame:
                        *[clean_numeric(c, lo, hi).cast("double").alias(c)
                          for c, (lo, hi) in PRODUCT_RANGES.items()])
     sizes = list(PRODUCT_RANGES)
-    # Exact medians from the distributed value distribution, not one buffer.
-    medians = [exact_quantiles(cleaned, c, [0.5]).select(F.col("q0").alias(f"_med_{c}")) for c in sizes]
+    # Exact medians of all sizes in one pass over the distributed value distribution, not one buffer.
+    values = cleaned.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("size"), F.col(c).alias("value")) for c in sizes])).alias("s")).select("s.*")
+    medians = grouped_exact_quantiles(values, "size", "value", [0.5]).agg(*[
+        F.max(F.when(F.col("size") == c, F.col("q0"))).alias(f"_med_{c}") for c in sizes])
     mode = (cleaned.filter(F.col("product_category_name").isNotNull())
                    .groupBy("product_category_name").agg(F.count(F.lit(1)).alias("_n"))
                    .agg(F.min_by("product_category_name",
                                  F.struct(-F.col("_n"), F.col("product_category_name"))).alias("_mode")))
-    return (C.with_scalars(cleaned, *medians, mode).select(
+    return (C.with_scalars(cleaned, medians, mode).select(
         "product_id",
         F.coalesce("product_category_name", "_mode").alias("product_category_name"),
         *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in sizes],

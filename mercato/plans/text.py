@@ -90,7 +90,7 @@ def term_dictionary(spark: SparkSession) -> DataFrame:
 def translated_term_freq(spark: SparkSession, base: str, dictionary: DataFrame | None = None) -> DataFrame:
     """Token counts rendered in English; terms sharing a rendering are merged,
     terms missing from the dictionary keep their own spelling."""
-    d = F.broadcast(dictionary if dictionary is not None else term_dictionary(spark))
+    d = dictionary if dictionary is not None else term_dictionary(spark)
     freq = review_token_freq(spark, base)
     return (freq.join(d, freq["token"] == d["term"], "left")
                 .groupBy(F.coalesce("english", "token").alias("term"))

@@ -108,3 +108,22 @@ def test_nightly_refresh_passes_its_gates_on_odd_tables(spark, odd):
     # Lines without an item number pass the gate, so the published fact is the whole job result.
     assert models["fact_sales"].rows == warehouse.fact_sales(spark, odd).count()
     assert models["stg_order_items"].rows == staging.stage_order_items(spark, odd).count()
+
+
+def test_missing_product_sizes_take_the_exact_median(spark, odd):
+    sizes = list(staging.PRODUCT_RANGES)
+    products = staging.Shop(spark, odd).products
+    stated = products.select("product_id", *[
+        staging.clean_numeric(c, *limits).cast("double").alias(c) for c, limits in staging.PRODUCT_RANGES.items()])
+    medians = stated.agg(*[F.median(c).alias(c) for c in sizes]).first().asDict()
+    got = staging.clean_products(spark, odd).select("product_id", *sizes)
+    want = stated.fillna(medians)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_pair_of_categories_reads_the_same_both_ways(spark, odd):
+    pairs = {(r.category, r.other_category): r for r in business.category_affinity(spark, odd).collect()}
+    assert pairs
+    for (a, b), r in pairs.items():
+        assert a != b and (r.orders_together, r.support, r.lift) == tuple(getattr(pairs[b, a], c) for c in (
+            "orders_together", "support", "lift"))
