@@ -8,12 +8,14 @@ from html.parser import HTMLParser
 import numpy as np
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "iframe", "svg", "object", "select", "textarea", "button"}
+HIDDEN = {"script", "style", "title", "noscript", "noframes", "template", "iframe", "svg", "object", "select", "textarea", "button"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "wbr", "img"}
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
+# Hidden elements that hold neither each other nor paragraphs, list items or table cells.
+CONTROLS = {"button", "select"}
 TAGS = ("article", "main", "nav", "header", "footer", "aside", "form", "section", "div", "p", "ul", "li", "table", "h1", "h2",
         "blockquote", "a", "body", "figure", "dialog")
 # Tag names and words in class, id and role attributes, by what they say about an element.
@@ -47,22 +49,38 @@ class Page(HTMLParser):
 
     Scripts, styles and other parts that show no text are left out. Tags that
     are missing, crossed or cut off at the page's end are repaired as browsers
-    do in effect: blocks end open paragraphs, stray end tags are ignored.
+    do in effect: blocks end open paragraphs, stray end tags are ignored. The
+    head needs no end, since what may stand in it is hidden on its own. A hidden
+    element without an end tag ends with its parent, or where the body begins.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.elements, self.texts = [Element("html", -1, 0, set(), False)], []
-        self.open, self.hidden = [0], 0
+        self.open, self.hidden = [0], []  # hidden: tags of the open hidden element and of those in it
         if html.rfind("<") > html.rfind(">") and re.match(r"<[/!?a-zA-Z]", html[html.rfind("<"):]):
             html = html[:html.rfind("<")]
         self.feed(html)
         self.close()
 
+    def end_hidden(self, tag: str) -> None:
+        """End hidden elements that cannot go on after the opening ``tag``."""
+        parent = self.elements[self.open[-1]].tag
+        if tag == "body" and parent == "html":
+            self.hidden.clear()
+        elif tag in CONTROLS and tag in self.hidden:
+            del self.hidden[self.hidden.index(tag):]
+        elif self.hidden[0] in CONTROLS and parent in ENDS.get(tag, {"p"} & {tag}) and not {"ul", "ol", "dl", "table"} & {*self.hidden}:
+            self.hidden.clear()
+
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
-            self.hidden += 1
-        if self.hidden or tag in ("html", "body") and any(self.elements[i].tag == "body" for i in self.open):
+        if self.hidden:
+            self.end_hidden(tag)
+        if self.hidden or tag in HIDDEN:
+            if tag not in VOID:
+                self.hidden.append(tag)
+            return
+        if tag == "head" or tag in ("html", "body") and any(self.elements[i].tag == "body" for i in self.open):
             return
         if tag in INLINE:
             if tag == "br":
@@ -85,9 +103,14 @@ class Page(HTMLParser):
         self.elements.append(Element(tag, parent, self.elements[parent].depth + 1, hints, "data-main" in found))
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif not self.hidden and (tag == "a" or tag not in INLINE):
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+            return
+        if self.hidden and (tag == "head" and self.elements[self.open[-1]].tag == "html"
+                            or any(self.elements[i].tag == tag for i in self.open[1:])):
+            self.hidden.clear()
+        if not self.hidden and tag not in HIDDEN and (tag == "a" or tag not in INLINE):
             if tag != "a":
                 self.texts.append((self.open[-1], None))
             at = next((k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag), 0)
