@@ -37,10 +37,10 @@ N_FEATURES = len(TAGS) + 2 * len(HINTS) + 10
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "hints", "main", "children", "chars", "link_chars", "tags", "stops")
+    __slots__ = ("tag", "parent", "place", "depth", "hints", "main", "children", "chars", "link_chars", "tags", "stops")
 
-    def __init__(self, tag: str, parent: int, depth: int, hints: set[int], main: bool):
-        self.tag, self.parent, self.depth, self.hints, self.main = tag, parent, depth, hints, main
+    def __init__(self, tag: str, parent: int, place: int, depth: int, hints: set[int], main: bool):
+        self.tag, self.parent, self.place, self.depth, self.hints, self.main = tag, parent, place, depth, hints, main
         self.children, self.chars, self.link_chars, self.tags, self.stops = [], 0, 0, 1, 0
 
 
@@ -56,7 +56,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements, self.texts = [Element("html", -1, 0, set(), False)], []
+        self.elements, self.texts = [Element("html", -1, 0, 0, set(), False)], []
         self.open, self.hidden = [0], []  # hidden: tags of the open hidden element and of those in it
         if html.rfind("<") > html.rfind(">") and re.match(r"<[/!?a-zA-Z]", html[html.rfind("<"):]):
             html = html[:html.rfind("<")]
@@ -98,9 +98,10 @@ class Page(HTMLParser):
         names = " ".join(found.get(k) or "" for k in ("class", "id", "role"))
         hints = {HINT_OF[w] for w in [tag * (tag != "body"), *map(str.lower, NAME.findall(names))] if w in HINT_OF}
         parent = self.open[-1]
+        place = len(self.elements[parent].children)
         self.elements[parent].children.append(len(self.elements))
         self.open.append(len(self.elements))
-        self.elements.append(Element(tag, parent, self.elements[parent].depth + 1, hints, "data-main" in found))
+        self.elements.append(Element(tag, parent, place, self.elements[parent].depth + 1, hints, "data-main" in found))
 
     def handle_endtag(self, tag):
         if tag in self.hidden:
@@ -146,7 +147,7 @@ class Page(HTMLParser):
                 siblings = p.children
             out[i, n + 2 * h:] = (
                 np.log1p(e.chars), e.link_chars / max(e.chars, 1), e.chars / e.tags, e.stops / max(e.chars, 1), e.depth,
-                len(e.children), len(siblings), siblings.index(i) / len(siblings) if len(siblings) < 500 else 0.5,
+                len(e.children), len(siblings), e.place / len(siblings),
                 e.chars / max(p.chars, 1), i / len(elements))
         return out
 
