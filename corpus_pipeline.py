@@ -14,10 +14,21 @@ from mercato.llm.simhash import simhash_groups
 from mercato.session import materialise
 
 
+WINDOW = 10  # consecutive words of a benchmark item that a document may not repeat
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as the column ``doc`` beside ``row``, a number of each row. Both are
+    written, so rows keep their numbers however often they are read."""
+    return materialise(spark, docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")),
+                       "corpus_pipeline", "rows")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality selection takes."""
-    chosen = quality_selection(docs, queries.table(spark, sf_dir, "labels"))
-    return docs.join(chosen.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the documents that the quality selection takes, with or without an id."""
+    rows = numbered(spark, docs)
+    chosen = quality_selection(rows.select("row", "doc.doc_id", "doc.text"), queries.table(spark, sf_dir, "labels"), row_col="row")
+    return rows.join(chosen.filter("kept").select("row"), "row", "left_semi").select("doc.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +38,13 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash_groups(docs, shingle=4, max_bits=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of every near-duplicate group: the one with the smallest id,
+    and one without an id only where none has any."""
+    rows = numbered(spark, docs)
+    keyed = rows.select(F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row").alias("doc_id"), "doc.text")
+    groups = simhash_groups(keyed, shingle=4, max_bits=4)
+    first = groups.filter(F.col("doc_id.row") == F.col("component_id.row")).select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

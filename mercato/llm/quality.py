@@ -65,8 +65,10 @@ def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
     return -np.inf if at == 0 else float(scores[order[at - 1:at + 1]].mean())
 
 
-def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``importance`` and ``kept`` of every document.
+def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      row_col: str | None = None) -> DataFrame:
+    """Id, ``importance`` and ``kept`` of every document, and ``row_col`` if it is
+    given: a long that tells apart rows whose ids are equal or NULL.
 
     Two models of hashed words and word pairs are counted: one of all documents
     and one of documents labelled good (``quality`` 1 and ``toxic`` 0 in
@@ -80,7 +82,8 @@ def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     Repeated rows and NULL ids stay separate rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        (F.col(row_col) if row_col else F.lit(0)).cast("long").alias("row"))
     sample = materialise(spark, labels.filter("doc_id is not null and quality is not null")
                          .groupBy(F.col("doc_id").alias("id"))
                          .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"),
@@ -96,15 +99,15 @@ def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         for batch in batches:
             found = [(ratio[g].sum() + AVERAGE_TOKENS * average) / (len(g) / 2 + AVERAGE_TOKENS)
                      for g in (grams(t.as_py()) for t in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "importance"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())], ["id", "row", "importance"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = materialise(spark, texts.mapInArrow(score, f"id {id_type}, importance double"), "quality", "scores")
+    scored = materialise(spark, texts.mapInArrow(score, f"id {id_type}, row bigint, importance double"), "quality", "scores")
     held_out = scored.join(F.broadcast(sample.filter("not fits")), "id").select("importance", "quality").toPandas()
     cut = best_cut(held_out["importance"].to_numpy(float), held_out["quality"].to_numpy() == 1)
     k = scored.filter(F.col("importance") >= cut).count()
     uniform = (F.xxhash64(F.lit("noise"), "id").cast("double") + 2.0 ** 63 + 0.5) / 2.0 ** 64
     uniform = F.least(F.greatest(uniform, F.lit(1e-18)), F.lit(1 - 1e-16))
     noisy = scored.withColumn("key", -(F.col("importance") - TEMPERATURE * F.log(-F.log(uniform)))).withColumn("one", F.lit(1).cast("long"))
-    return prefix_sums(noisy, ["key", "id"], "one").select(
-        F.col("id").alias(id_col), "importance", (F.col("position") < k).alias("kept"))
+    return prefix_sums(noisy, ["key", "id", "row"], "one").select(
+        F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), "importance", (F.col("position") < k).alias("kept"))
