@@ -48,9 +48,12 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = find_phrases(docs, queries.table(spark, sf_dir, "benchmark"), window=10)
-    return found.filter(F.size("phrases") == 0).select(docs.columns)
+    """Drop documents that repeat ``WINDOW`` consecutive words of a benchmark item.
+
+    Items with fewer words drop no document: an item such as "yes" says nothing
+    about where a text comes from."""
+    found = find_phrases(docs, queries.table(spark, sf_dir, "benchmark"), window=WINDOW)
+    return found.filter(~F.exists("phrases", lambda p: p["end"] - p["start"] >= WINDOW)).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_one_row_of_a_near_duplicate_group_stays(spark, tmp_path):
                                   (None, "twice")], "doc_id long, text string")
     kept = corpus_pipeline.one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(7, PLAIN), (None, "no id and no copy"), (None, "twice")], key=str)
+
+
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    items = [(1, "the"), (2, " ".join(PLAIN.split()[:10])), (3, "clean text")]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, PLAIN), (2, "the clean text"), (3, " ".join(PLAIN.split()[1:])), (None, "the")], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id for r in kept} == {2, 3, None}
