@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +25,10 @@ AVERAGE_TOKENS = 10
 GOOD_WEIGHT = 3
 # Scale of the sampling noise, far below the distance between good and bad text.
 TEMPERATURE = 0.002
+# Lengths in bytes of the word beginnings by which toxic text is told, so that inflected words count too.
+BEGINNINGS = (4, 5, 6)
+# Standard errors by which a word must be more frequent in toxic than in good documents to count.
+CERTAINTY = 3
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -34,7 +38,22 @@ def grams(text: str | None) -> np.ndarray:
     return np.concatenate((words, pairs)) >> np.uint32(14)
 
 
-def gram_counts(texts: DataFrame) -> np.ndarray:
+def beginnings(text: str | None) -> np.ndarray:
+    """Buckets of the distinct words of a text and of their beginnings."""
+    words = set(TOKEN.findall((text or "").lower().encode()))
+    words |= {w[:k] for k in BEGINNINGS for w in words}
+    return np.unique(np.fromiter(map(crc32, words), np.uint32) >> np.uint32(14))
+
+
+def toxic_weights(toxic: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """How telling each bucket is of toxic text: the squared lower bound of its
+    log ratio between toxic and good documents, 0 if it may be chance."""
+    ratio = np.log((toxic + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / (good.sum() + 1))
+    error = np.sqrt(1 / (toxic + 0.5) + 1 / (good + 0.5))
+    return np.where(toxic > 0, np.maximum(ratio - CERTAINTY * error, 0) ** 2, 0)
+
+
+def gram_counts(texts: DataFrame, grams: Callable[[str | None], np.ndarray] = grams) -> np.ndarray:
     """Occurrences of every bucket in a table of one text column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +96,10 @@ def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     added and the top k stay; k is the number of documents above the cut that
     best parts the labelled documents not used for the target model.
 
+    Toxic text is often well written, and a few words give it away. The words and
+    word beginnings that are certainly more frequent in documents labelled toxic
+    are added up apart, and documents beyond a second cut never stay.
+
     At most ``LABELLED_ROWS`` labels are used, chosen by hash. Without labels of
     both kinds every document stays. NULL and empty texts count as average good ones.
     Repeated rows and NULL ids stay separate rows; other columns are ignored.
@@ -87,27 +110,39 @@ def quality_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     sample = materialise(spark, labels.filter("doc_id is not null and quality is not null")
                          .groupBy(F.col("doc_id").alias("id"))
                          .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"),
-                              F.min("quality").alias("quality"))
+                              F.max(F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
                          .orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
                          .withColumn("fits", F.pmod(F.xxhash64(F.lit("fold"), "id"), F.lit(2)) == 0), "quality", "labels")
-    target = gram_counts(texts.join(F.broadcast(sample.filter("fits and good")), "id", "left_semi").select("text"))
+
+    def labelled(kind: str) -> DataFrame:
+        return texts.join(F.broadcast(sample.filter("fits").filter(kind)), "id", "left_semi").select("text")
+
+    target = gram_counts(labelled("good"))
+    telling = toxic_weights(gram_counts(labelled("toxic"), beginnings), gram_counts(labelled("good"), beginnings))
     raw = gram_counts(texts.select("text"))
     ratio = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
     average = 2 * target @ ratio / max(target.sum(), 1)  # of a token, which counts as word and in a pair
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(ratio[g].sum() + AVERAGE_TOKENS * average) / (len(g) / 2 + AVERAGE_TOKENS)
-                     for g in (grams(t.as_py()) for t in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())], ["id", "row", "importance"])
+            texts = batch.column(1).to_pylist()
+            found = [(ratio[g].sum() + AVERAGE_TOKENS * average) / (len(g) / 2 + AVERAGE_TOKENS) for g in map(grams, texts)]
+            clean = [-telling[b].sum() for b in map(beginnings, texts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64()), pa.array(clean, pa.float64())],
+                                             ["id", "row", "importance", "clean"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = materialise(spark, texts.mapInArrow(score, f"id {id_type}, row bigint, importance double"), "quality", "scores")
-    held_out = scored.join(F.broadcast(sample.filter("not fits")), "id").select("importance", "quality").toPandas()
-    cut = best_cut(held_out["importance"].to_numpy(float), held_out["quality"].to_numpy() == 1)
-    k = scored.filter(F.col("importance") >= cut).count()
+    scored = materialise(spark, texts.mapInArrow(score, f"id {id_type}, row bigint, importance double, clean double"), "quality", "scores")
+    held_out = scored.join(F.broadcast(sample.filter("not fits")), "id").select("importance", "clean", "good", "toxic").toPandas()
+    sure = held_out[held_out["good"] | held_out["toxic"]]
+    clean_cut = best_cut(sure["clean"].to_numpy(float), sure["good"].to_numpy(bool))
+    held_out = held_out[held_out["clean"] >= clean_cut]
+    cut = best_cut(held_out["importance"].to_numpy(float), held_out["good"].to_numpy(bool))
+    clean = F.col("clean") >= clean_cut
+    k = scored.filter(clean & (F.col("importance") >= cut)).count()
     uniform = (F.xxhash64(F.lit("noise"), "id").cast("double") + 2.0 ** 63 + 0.5) / 2.0 ** 64
     uniform = F.least(F.greatest(uniform, F.lit(1e-18)), F.lit(1 - 1e-16))
-    noisy = scored.withColumn("key", -(F.col("importance") - TEMPERATURE * F.log(-F.log(uniform)))).withColumn("one", F.lit(1).cast("long"))
+    key = F.when(clean, -(F.col("importance") - TEMPERATURE * F.log(-F.log(uniform)))).otherwise(F.lit(float("inf")))
+    noisy = scored.withColumn("key", key).withColumn("one", F.lit(1).cast("long"))
     return prefix_sums(noisy, ["key", "id", "row"], "one").select(
         F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), "importance", (F.col("position") < k).alias("kept"))
