@@ -12,16 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.arrays import is_finite
 from mercato.llm.byte_bpe import decode_documents, encode_documents
 from mercato.llm.html_text import fit_trees, main_text
 from mercato.llm.language_model import score_texts
 from mercato.llm.lines import drop_shared_lines
+from mercato.llm.neighbours import nearest_vectors
 from mercato.llm.phrases import covered_words, find_phrases
 from mercato.llm.quality import quality_selection
 from mercato.llm.shards import byte_shards
 from mercato.llm.simhash import simhash_groups
 from mercato.llm.token_files import token_index, write_tokens
 from mercato.llm.vectors import vector_groups
+from mercato.llm.whitening import apply_whitening, fit_whitening
 from mercato.session import run_dir
 
 
@@ -105,3 +108,24 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     texts = main_text(table(spark, base, "pages"), fit_trees(spark))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth embedding."""
+    return nearest_vectors(table(spark, base, "embeddings"), queries=F.col("vec_id") % 20 == 0, k=20)
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The first eight whitened components of every embedding, coded as whole
+    numbers, and its exact squared distance from the mean of all."""
+    vectors = table(spark, base, "embeddings").filter(is_finite("embedding"))
+    codes = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000).alias("embedding"))
+    fit = fit_whitening(codes, components=8)
+    n, sums = fit.moments.n, F.lit([int(s) for s in fit.moments.sums]).cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: (n * x - s).cast("decimal(18,0)"))
+    deviation = F.aggregate(offsets, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    named = codes.select(F.struct("vec_id", deviation.try_cast("long").alias("deviation")).alias("row"), "embedding")
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "value")
+    return apply_whitening(named, fit, id_col="row").select("row.*", "identity_error", each).select(
+        "vec_id", (F.col("component") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+        F.col("value.whitened").alias("whitened"), F.col("value.explained").alias("explained"), "identity_error")
