@@ -20,7 +20,9 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 # Different words that a task counts before it hands them on.
 HELD_WORDS = 300_000
 # A key that more index rows share is split further.
-SHARED_KEY = 1_000
+SHARED_KEY = 100
+# Rows that a task makes of such keys before it hands them on.
+SPLIT_ROWS = 500_000
 
 
 def lower_ascii(text: str) -> str:
@@ -85,11 +87,12 @@ def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` (``word``, ``n``) that one inserted, deleted or replaced
     letter turns into each other: ``a``, ``n_a``, ``b`` and ``n_b``, each pair once.
 
-    One edit leaves one of two disjoint letter pairs of a word whole, and with it
-    everything on the edit's other side. So every word is listed under its
-    rarest letter pairs, each with its length and the text on one side of it, which
-    also fixes the place. Two chosen pairs of every other word are looked up there
-    for each length the edit can give. Candidates are verified.
+    Take two disjoint letter pairs of a word. An edit before the second leaves all
+    text from the second on as it was; any other edit leaves all text up to the end
+    of the first. So every word is listed under its rarest letter pairs, each with
+    the word's length and the text on one side of it, which also fixes the place.
+    The two chosen pairs of every word are looked up there for each length that
+    the edit can give. Candidates are verified.
 
     Where many words share a key, the text on the other side, which holds the
     edit, splits it: two texts one edit apart share a text with one letter less.
@@ -103,32 +106,40 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for number, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rare, chosen = pivotal_pairs(word, order)
-                for asks, places, lengths in ((False, rare, (0,)), (True, chosen, (-1, 0, 1))):
-                    for i in places:
-                        for side, same, rest in (("<", word[:i + 2], word[i + 2:]), (">", word[i:], word[:i])):
-                            rows += [(number, asks, xxh64_intdigest(f"{len(word) + d}{side}{same}") - 2 ** 63, rest) for d in lengths]
+                rare, (first, second) = pivotal_pairs(word, order)
+                sides = [(False, len(word), side, i) for i in rare for side in "<>"]
+                sides += [(True, len(word) + d, side, i) for side, i in (("<", first), (">", second)) for d in (-1, 0, 1)]
+                for asks, length, side, i in sides:
+                    same, rest = (word[:i + 2], word[i + 2:]) if side == "<" else (word[i:], word[:i])
+                    rows.append((number, asks, xxh64_intdigest(f"{length}{side}{same}") - 2 ** 63, rest))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
                 (pa.int64(), pa.bool_(), pa.int64(), pa.string()))], ["id", "asks", "key", "rest"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, asks, key, rest in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = one_letter_less(rest)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts), number)), pa.array(np.full(len(parts), asks)),
-                                                  pa.array(np.full(len(parts), key)), pa.array(parts)], ["id", "asks", "key", "part"])
+            rests, start = batch.column("rest").to_pylist(), 0
+            while start < len(rests):  # a record batch of bounded size, however long the words are
+                parts, size, end = [], 0, start
+                while end < len(rests) and size < SPLIT_ROWS:
+                    parts.append(one_letter_less(rests[end]))
+                    size, end = size + len(parts[-1]), end + 1
+                rows = batch.slice(start, end - start).select(["id", "asks", "key"])
+                rows = rows.take(pa.array(np.repeat(np.arange(end - start), [len(p) for p in parts])))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(parts))], ["id", "asks", "key", "part"])
+                start = end
 
     numbered = words.select(F.xxhash64("word").alias("id"), "word", "n")
     listed = materialise(spark, numbered.select("id", "word").mapInArrow(
         index, "id bigint, asks boolean, key bigint, rest string"), "spelling", "index")
     shared = listed.groupBy("key").count().filter(F.col("count") > SHARED_KEY).select("key")
-    alone = listed.join(shared, "key", "left_anti").select("id", "asks", "key", F.lit(0).cast("long").alias("part"))
+    alone = listed.join(shared, "key", "left_anti").select("id", "asks", "key", F.lit(0).cast("long").alias("part"), "rest")
     crowded = listed.join(shared, "key", "left_semi").select("id", "asks", "key", "rest").mapInArrow(
         split, "id bigint, asks boolean, key bigint, part bigint")
-    keys = alone.unionByName(crowded)
-    one = keys.filter("asks").select("key", "part", F.col("id").alias("x"))
-    two = keys.filter("not asks").select("key", "part", F.col("id").alias("y"))
-    met = one.join(two, ["key", "part"]).filter("x <> y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    keys = alone.unionByName(crowded.withColumn("rest", F.lit("")))
+    one = keys.filter("asks").select("key", "part", F.col("id").alias("x"), F.col("rest").alias("rest_x"))
+    two = keys.filter("not asks").select("key", "part", F.col("id").alias("y"), F.col("rest").alias("rest_y"))
+    close = (F.col("x") != F.col("y")) & (F.levenshtein("rest_x", "rest_y", 1) >= 0)
+    met = one.join(two, ["key", "part"]).filter(close).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
     return (met.join(numbered.toDF("x", "a", "n_a"), "x").join(numbered.toDF("y", "b", "n_b"), "y")
                .filter(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b"))
 
