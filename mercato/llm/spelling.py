@@ -123,23 +123,24 @@ def near_words(words: DataFrame) -> DataFrame:
                 while end < len(rests) and size < SPLIT_ROWS:
                     parts.append(one_letter_less(rests[end]))
                     size, end = size + len(parts[-1]), end + 1
-                rows = batch.slice(start, end - start).select(["id", "asks", "key"])
+                rows = batch.slice(start, end - start).select(["id", "key"])
                 rows = rows.take(pa.array(np.repeat(np.arange(end - start), [len(p) for p in parts])))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(parts))], ["id", "asks", "key", "part"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(parts))], ["id", "key", "part"])
                 start = end
 
     numbered = words.select(F.xxhash64("word").alias("id"), "word", "n")
     listed = materialise(spark, numbered.select("id", "word").mapInArrow(
         index, "id bigint, asks boolean, key bigint, rest string"), "spelling", "index")
     shared = listed.groupBy("key").count().filter(F.col("count") > SHARED_KEY).select("key")
-    alone = listed.join(shared, "key", "left_anti").select("id", "asks", "key", F.lit(0).cast("long").alias("part"), "rest")
-    crowded = listed.join(shared, "key", "left_semi").select("id", "asks", "key", "rest").mapInArrow(
-        split, "id bigint, asks boolean, key bigint, part bigint")
-    keys = alone.unionByName(crowded.withColumn("rest", F.lit("")))
-    one = keys.filter("asks").select("key", "part", F.col("id").alias("x"), F.col("rest").alias("rest_x"))
-    two = keys.filter("not asks").select("key", "part", F.col("id").alias("y"), F.col("rest").alias("rest_y"))
+
+    def keyed(asks: bool, name: str) -> DataFrame:
+        rows = listed.filter(F.col("asks") == asks).select("id", "key", "rest")
+        crowded = rows.join(shared, "key", "left_semi").select("id", "key", "rest").mapInArrow(split, "id bigint, key bigint, part bigint")
+        alone = rows.join(shared, "key", "left_anti").select("id", "key", F.lit(0).cast("long").alias("part"), "rest")
+        return alone.unionByName(crowded.withColumn("rest", F.lit(""))).toDF(name, "key", "part", f"rest_{name}")
+
     close = (F.col("x") != F.col("y")) & (F.levenshtein("rest_x", "rest_y", 1) >= 0)
-    met = one.join(two, ["key", "part"]).filter(close).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    met = keyed(True, "x").join(keyed(False, "y"), ["key", "part"]).filter(close).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
     return (met.join(numbered.toDF("x", "a", "n_a"), "x").join(numbered.toDF("y", "b", "n_b"), "y")
                .filter(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b"))
 
