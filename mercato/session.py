@@ -83,13 +83,42 @@ def materialise(spark: SparkSession, df, job: str, name: str = "data"):
     return spark.read.parquet(path)
 
 
+def storage(spark: SparkSession, name: str):
+    """Hadoop path and file system of ``name``: any storage that the session reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; a missing one has none."""
+    path, fs = storage(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def read_text(spark: SparkSession, name: str) -> str:
+    """A small text file."""
+    path, fs = storage(spark, name)
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, name: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all."""
+    path, fs = storage(spark, name)
+    draft = storage(spark, f"{name}.{uuid.uuid4().hex[:8]}.draft")[0]
+    stream = fs.create(draft)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if not fs.rename(draft, path):
+        raise FileExistsError(name)
+
+
 def stored_versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
-    """Numbered subfolders of ``folder`` that hold ``marker``, ascending. Works on
-    any storage that the session reads."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = [s.getPath() for s in fs.listStatus(root)]
-    return sorted(int(p.getName()) for p in found if p.getName().isdigit() and fs.exists(path(p, marker)))
+    """Numbered subfolders of ``folder`` that hold ``marker``, ascending."""
+    def complete(name: str) -> bool:
+        path, fs = storage(spark, f"{folder}/{name}/{marker}")
+        return fs.exists(path)
+    return sorted(int(name) for name in file_names(spark, folder) if name.isdigit() and complete(name))

@@ -2,94 +2,76 @@
 
 Both jobs read Parquet files as they land, process them in micro-batches with
 ``foreachBatch`` and keep progress in a checkpoint, so a stopped query
-restarts where it left off.
-
-* Upsert: each micro-batch is reduced to the newest version per key and
-  written as an immutable delta folder named by the batch id (re-running a
-  batch id rewrites the same folder, so replays after a failure never
-  duplicate). The table is read merge-on-read: newest version per key over all
-  deltas. Because "newest" is a total order, arrival order and re-delivered
-  files do not change the result, and writes cost O(batch), not O(table).
-* History: each micro-batch is applied to the stored type-2 history by the
-  timestamp strategy (open versions of the touched keys are replayed ahead of
-  the new runs); the result is written as a new version folder named by the
-  batch id and the previous version is never modified.
+restarts where it left off. Their tables are stored in key buckets
+(:class:`~mercato.sources.keyed.KeyedTable`), and a micro-batch's number is its
+version there, so one that is run again changes nothing.
+
+* Upsert: each micro-batch adds its newest version per review. "Newest" is a
+  total order, so arrival order and re-delivered files do not change the result.
+  Writes cost O(batch), and buckets with many files are merged on the way.
+* History: each micro-batch is applied to the type-2 history of the buckets it
+  touches. All other buckets keep their files.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from mercato.operators.dedup import latest
 from mercato.plans.history import REVIEW_KEY, review_history
-from mercato.session import stored_versions
+from mercato.sources.keyed import KeyedTable
+from mercato.sources.raw import SCHEMAS
 
-REVIEW_UPSERT_KEY = ["review_id", "order_id"]
+REVIEWS = SCHEMAS["order_reviews"]
+VALIDITY = [T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+            T.StructField("is_current", T.BooleanType())]
+HISTORY = T.StructType([REVIEWS[c] for c in (*REVIEW_KEY, "review_score", "review_comment_title", "review_comment_message",
+                                             "review_creation_date", "review_answer_timestamp")] + VALIDITY)
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None = None):
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(source).select(*schema.fieldNames())
 
 
-# ---- upsert -----------------------------------------------------------------------
-def upsert_deltas(target: str, keys: Sequence[str]):
-    """foreachBatch writer: newest row per key of the micro-batch as delta ``<batch_id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest(batch, keys).write.mode("overwrite").parquet(os.path.join(target, str(batch_id)))
-    return write
+def process_available(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand all input that is there to ``write`` in micro-batches, then stop (restartable)."""
+    def write_once_read(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        write(batch, number)
+        batch.unpersist()
 
+    (stream.writeStream.foreachBatch(write_once_read).option("checkpointLocation", checkpoint)
+           .trigger(availableNow=True).start().awaitTermination())
 
-def read_upserted(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The keyed table: newest row per key over all deltas."""
-    deltas = [os.path.join(target, str(v)) for v in stored_versions(spark, target)]
-    return latest(spark.read.parquet(*deltas), keys)
 
+def newest_reviews(spark: SparkSession, folder: str, buckets: int = 64) -> KeyedTable:
+    """The stored table of review versions; ``current_rows`` gives the newest of each review."""
+    return KeyedTable(spark, folder, REVIEWS, REVIEW_KEY, buckets)
 
-def run_reviews_upsert(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                       checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Process every file available now, then stop (restartable)."""
-    q = (read_stream(spark, source, schema, files_per_trigger).select(*schema.fieldNames())
-         .writeStream.foreachBatch(upsert_deltas(target, REVIEW_UPSERT_KEY))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
 
+def run_reviews_upsert(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
+                       files_per_trigger: int | None = None) -> None:
+    """Keep the newest version of every landed review."""
+    process_available(read_stream(spark, source, REVIEWS, files_per_trigger),
+                      lambda batch, number: table.add_versions(number, batch), checkpoint)
 
-# ---- history ----------------------------------------------------------------------
-def history_writer(spark: SparkSession, target: str):
-    """foreachBatch writer: apply the micro-batch to the latest stored history."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = os.path.join(target, str(batch_id))
-        versions = stored_versions(spark, target)
-        if batch_id in versions:
-            return
-        before = [v for v in versions if v < batch_id]
-        history = spark.read.parquet(os.path.join(target, str(before[-1]))) if before else None
-        review_history(batch, history).write.mode("overwrite").parquet(out)
-    return write
 
+def stored_history(spark: SparkSession, folder: str, buckets: int = 64) -> KeyedTable:
+    """The stored type-2 history of reviews."""
+    return KeyedTable(spark, folder, HISTORY, REVIEW_KEY, buckets)
 
-def read_history(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, str(stored_versions(spark, target)[-1])))
 
-
-def run_reviews_history(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                        checkpoint: str, files_per_trigger: int | None = 1) -> None:
-    """Apply landed review files to the history in arrival order, then stop.
+def run_reviews_history(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str,
+                        files_per_trigger: int | None = 1) -> None:
+    """Apply landed review files to the history in arrival order.
 
     Files should land in load order (one folder or file per load); one file
     per trigger keeps micro-batches aligned with loads.
     """
-    q = (read_stream(spark, source, schema, files_per_trigger).select(*schema.fieldNames())
-         .writeStream.foreachBatch(history_writer(spark, target))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-__all__ = ["REVIEW_KEY", "read_history", "read_upserted", "run_reviews_history", "run_reviews_upsert"]
+    process_available(read_stream(spark, source, REVIEWS, files_per_trigger),
+                      lambda batch, number: table.rewrite(number, batch, lambda stored, rows: review_history(rows, stored)), checkpoint)
