@@ -119,14 +119,14 @@ def review_composition(spark: SparkSession, base: str) -> DataFrame:
     return counts.join(F.broadcast(totals), "outcome").withColumn("share", C.ratio("count", "_t")).drop("_t")
 
 
-# Named metrics over the order frame; each is an aggregate expression.
+# Named metrics over the order frame, which has one row per order; each is an aggregate expression.
 def metric_registry() -> dict[str, Column]:
     delivered = F.col("order_status") == "delivered"
     dve = F.col("days_vs_estimate")
     return {
         "gmv_total": F.coalesce(C.money_sum("gmv"), C.zero_money()),
-        "order_count": F.count_distinct("order_id"),
-        "aov": F.try_divide(F.sum(F.col("gmv").cast("double")), F.count_distinct("order_id").cast("double")),
+        "order_count": F.count("*"),
+        "aov": F.try_divide(F.sum(F.col("gmv").cast("double")), F.count("*").cast("double")),
         "avg_review": F.avg(F.col("review_score").cast("double")),
         "avg_lead_days": F.avg(F.col("delivery_days").cast("double")),
         "on_time_rate": F.avg(F.when(delivered & dve.isNotNull(), (dve <= 0).cast("double"))),
