@@ -14,10 +14,14 @@ same functions by feeding the stored open versions in front of the new runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.operators.dedup import CHANGE_ORDER, latest
+
 
 def _lead_end(keys: Sequence[str], order: Sequence[Column | str], start: str) -> Column:
     return F.lead(start).over(Window.partitionBy(*keys).orderBy(*order))
@@ -124,3 +128,38 @@ def value_ranges(rows: DataFrame, keys: Sequence[str], ts: str, value: str) -> D
                   .withColumn("valid_to", _lead_end(keys, [ts], "valid_from"))
                   .withColumn("is_current", F.col("valid_to").isNull())
                   .join(ends, keys, "inner"))
+
+
+def compare_snapshot(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+    """``history`` after comparing its open versions with a whole ``snapshot``.
+
+    ``snapshot`` has one row per key, and ``history`` its columns plus
+    ``opened_by`` and ``closed_by``. A key whose values changed (NULL equals NULL)
+    closes its version and opens the next; a key that is absent closes its
+    version, so no deletion flag is needed; a new or returning key opens one.
+    """
+    columns = snapshot.columns
+    stored, now = F.struct(*[F.col(f"h.{c}") for c in columns]), F.struct(*[F.col(f"s.{c}") for c in columns])
+    same_key = reduce(and_, [F.col(f"h.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    pairs = (history.filter("closed_by IS NULL").withColumn("here", F.lit(True)).alias("h")
+                    .join(snapshot.withColumn("there", F.lit(True)).alias("s"), same_key, "full_outer")
+                    .select("here", "there", stored.alias("stored"), now.alias("now"), "opened_by"))
+    kept = F.col("here").isNotNull() & F.col("there").isNotNull() & F.col("stored").eqNullSafe(F.col("now"))
+    old = pairs.filter("here").select("stored.*", "opened_by", F.when(~kept, F.lit(load)).alias("closed_by"))
+    new = pairs.filter(F.col("there") & ~kept).select("now.*", F.lit(load).alias("opened_by"), F.lit(None).cast("string").alias("closed_by"))
+    return history.filter("closed_by IS NOT NULL").unionByName(old).unionByName(new)
+
+
+def current_over_runs(rows: DataFrame, keys: Sequence[str], run: str, order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
+    """Every row that was its key's current version after some run, with the one it replaced.
+
+    Runs add their rows in ascending order, and a key's current version is the
+    greatest so far, as in :func:`~mercato.operators.dedup.latest`. Returns
+    ``run``, the keys, ``now`` and ``before`` (structs of all columns; NULL for the
+    first). A key's window holds a row per run.
+    """
+    rest = [c for c in rows.columns if c not in order]
+    per_run = latest(rows, [*keys, run], order).select(run, *[k for k in keys], F.struct(*order, *rest).alias("now"))
+    earlier = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    return (per_run.withColumn("before", F.max("now").over(earlier))
+                   .filter(F.col("before").isNull() | (F.col("now") > F.col("before"))))

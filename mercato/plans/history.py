@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
-from mercato.operators.dedup import latest
-from mercato.operators.scd2 import (check_versions, merge_timestamp_versions, timestamp_versions, value_ranges,
+from mercato.operators.dedup import current, latest
+from mercato.operators.scd2 import (check_versions, current_over_runs, merge_timestamp_versions, timestamp_versions, value_ranges,
                                     versions_with_deletes)
 from mercato.plans.model import Shop
 from mercato.session import materialise, run_dir
-from mercato.sources.raw import read_raw
+from mercato.sources.raw import KEYS, read_raw
 
 REVIEW_KEY = ["review_id", "order_id"]
 
@@ -129,3 +129,63 @@ def sales_as_sold(spark: SparkSession, base: str) -> DataFrame:
         "order_id", "order_item_id", F.col("sold_id").alias("product_id"), "price", "category_as_sold",
         "weight_as_sold", "category_now",
         C.null_safe_changed("category_as_sold", "category_now").alias("recategorised"))
+
+
+def order_snapshot(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The cleaned order fact: one row per current order with its status ('unavailable'
+    if NULL), delivery, number of lines, and summed prices and payments (NULL as 0)."""
+    def summed(rows: DataFrame, keys, value: str, total: str) -> DataFrame:
+        return current(rows, keys).groupBy("order_id").agg(F.count("*").alias(f"{total}_rows"), F.sum(value).alias(total))
+
+    return (current(orders, KEYS["shop_orders"])
+            .join(summed(lines, KEYS["order_items"], "price", "price_total"), "order_id", "left")
+            .join(summed(payments, KEYS["order_payments"], "payment_value", "payment_total"), "order_id", "left")
+            .select("order_id", F.coalesce(C.lower_trim("order_status"), F.lit("unavailable")).alias("order_status"),
+                    F.col("order_delivered_customer_date").alias("delivered_at"),
+                    F.coalesce("price_total_rows", F.lit(0)).cast("bigint").alias("line_count"),
+                    *[F.coalesce(F.col(c).cast("decimal(22,2)"), C.zero_money()).alias(c) for c in ("price_total", "payment_total")]))
+
+
+def replay_order_snapshots(orders: DataFrame, lines: DataFrame, payments: DataFrame, load: str = "batch_name") -> DataFrame:
+    """History of :func:`order_snapshot` over all loads, as if it were rebuilt and compared after each.
+
+    An order's fact only moves in loads that change one of its rows. So every
+    load's changes are reduced to differences per order, whose running sums give
+    the fact after each of them, in one pass for all loads.
+    """
+    def live(version: str, value: Column) -> Column:
+        present = F.col(version).isNotNull() & ~F.coalesce(F.col(f"{version}.is_deleted"), F.lit(False))
+        return F.when(present, F.coalesce(value, F.lit(0))).otherwise(0)
+
+    def moved(rows: DataFrame, keys, value: str, total: str) -> DataFrame:
+        changes = current_over_runs(rows, keys, load)
+        return changes.groupBy("order_id", load).agg(
+            F.sum(live("now", F.lit(1)) - live("before", F.lit(1))).alias(f"{total}_rows"),
+            F.sum(live("now", F.col(f"now.{value}")) - live("before", F.col(f"before.{value}"))).cast("decimal(22,2)").alias(total))
+
+    own = current_over_runs(orders, KEYS["shop_orders"], load).select("order_id", load, F.struct(
+        F.coalesce(C.lower_trim("now.order_status"), F.lit("unavailable")).alias("order_status"),
+        F.col("now.order_delivered_customer_date").alias("delivered_at"),
+        F.coalesce("now.is_deleted", F.lit(False)).alias("gone")).alias("own"))
+    events = (own.unionByName(moved(lines, KEYS["order_items"], "price", "price_total"), allowMissingColumns=True)
+                 .unionByName(moved(payments, KEYS["order_payments"], "payment_value", "payment_total"), allowMissingColumns=True)
+                 .groupBy("order_id", load).agg(F.max("own").alias("own"), *[F.sum(c).alias(c) for c in ("price_total_rows", "price_total", "payment_total")]))
+    in_order = Window.partitionBy("order_id").orderBy(load)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    own_now = F.last("own", ignorenulls=True).over(so_far)
+    fact = events.select("order_id", load, own_now.alias("own"), *[
+        F.coalesce(F.sum(c).over(so_far).cast(t), F.lit(0).cast(t)).alias(name) for c, name, t in (
+            ("price_total_rows", "line_count", "bigint"), ("price_total", "price_total", "decimal(22,2)"), ("payment_total", "payment_total", "decimal(22,2)"))])
+    present = F.col("own").isNotNull() & ~F.col("own.gone")
+    values = F.when(present, F.struct("own.order_status", "own.delivered_at", "line_count", "price_total", "payment_total"))
+    fact = fact.select("order_id", F.col(load).alias("opened_by"), values.alias("fact"))
+    by_load = Window.partitionBy("order_id").orderBy("opened_by")
+    changed = fact.withColumn("last", F.lag("fact").over(by_load)).filter(~F.col("fact").eqNullSafe(F.col("last")))
+    return (changed.withColumn("closed_by", F.lead("opened_by").over(by_load)).filter("fact IS NOT NULL")
+                   .select("order_id", "fact.*", "opened_by", "closed_by"))
+
+
+def fact_order_history(spark: SparkSession, base: str) -> DataFrame:
+    """History of the cleaned order fact over all loads; written as a table."""
+    tables = [read_raw(spark, base, t) for t in ("shop_orders", "order_items", "order_payments")]
+    return materialise(spark, replay_order_snapshots(*tables), "fact_order_history")

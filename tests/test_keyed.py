@@ -12,6 +12,8 @@ from mercato.sources.keyed import KeyedTable
 from mercato.sources.raw import SCHEMAS
 from mercato.streaming import reviews, sales
 
+from .made_up import made_up
+
 REVIEW = {c: i for i, c in enumerate(SCHEMAS["order_reviews"].names)}
 SCHEMA = "id int, part string, updated_at int, _sdc_sequence int, value string"
 
@@ -55,13 +57,6 @@ def test_only_touched_buckets_are_rewritten_and_readers_see_whole_loads(spark, t
     assert table.read().count() == 20 and table.versions() == [0, 1]
 
 
-def made_up(name, **values):
-    """A row of a raw table with made-up loader columns."""
-    day = dt.datetime(2018, 1, 1)
-    defaults = {"updated_at": day, "_sdc_sequence": 1, "is_deleted": False, "batch_name": "nightly_20180101"}
-    return tuple((defaults | values).get(c) for c in SCHEMAS[name].names)
-
-
 def land(spark, name, data, folder):
     """One file per call, as loads land."""
     spark.createDataFrame(data, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(folder)
