@@ -16,7 +16,10 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 # Hidden elements that hold neither each other nor paragraphs, list items or table cells.
 CONTROLS = {"button", "select"}
-TAGS = ("article", "main", "nav", "header", "footer", "aside", "form", "section", "div", "p", "ul", "li", "table", "h1", "h2",
+# Every run of text and links between two block boundaries is an element of its own, so text beside
+# the article is judged apart from the wrapper that holds both.
+RUN = "run"
+TAGS = (RUN, "article", "main", "nav", "header", "footer", "aside", "form", "section", "div", "p", "ul", "li", "table", "h1", "h2",
         "blockquote", "a", "body", "figure", "dialog")
 # Tag names and words in class, id and role attributes, by what they say about an element.
 HINTS = {
@@ -65,7 +68,7 @@ class Page(HTMLParser):
 
     def end_hidden(self, tag: str) -> None:
         """End hidden elements that cannot go on after the opening ``tag``."""
-        parent = self.elements[self.open[-1]].tag
+        parent = next(self.elements[i].tag for i in reversed(self.open) if self.elements[i].tag != RUN)
         if tag == "body" and parent == "html":
             self.hidden.clear()
         elif tag in CONTROLS and tag in self.hidden:
@@ -87,9 +90,10 @@ class Page(HTMLParser):
                 self.texts.append((self.open[-1], " "))
             if tag != "a":
                 return
+            self.begin_run()
         else:
             self.texts.append((self.open[-1], None))
-            ends = ENDS.get(tag, set()) | {"p", "a"}
+            ends = ENDS.get(tag, set()) | {"p", "a", RUN}
             while self.elements[self.open[-1]].tag in ends:
                 self.open.pop()
         if tag in VOID:
@@ -97,18 +101,26 @@ class Page(HTMLParser):
         found = dict(attrs)
         names = " ".join(found.get(k) or "" for k in ("class", "id", "role"))
         hints = {HINT_OF[w] for w in [tag * (tag != "body"), *map(str.lower, NAME.findall(names))] if w in HINT_OF}
+        self.begin(tag, hints, "data-main" in found)
+
+    def begin(self, tag: str, hints: set[int], main: bool) -> None:
         parent = self.open[-1]
         place = len(self.elements[parent].children)
         self.elements[parent].children.append(len(self.elements))
         self.open.append(len(self.elements))
-        self.elements.append(Element(tag, parent, place, self.elements[parent].depth + 1, hints, "data-main" in found))
+        self.elements.append(Element(tag, parent, place, self.elements[parent].depth + 1, hints, main))
+
+    def begin_run(self) -> None:
+        """Open a run of text unless one is open. Whether it is main text depends on the element around it alone."""
+        if not any(self.elements[i].tag == RUN for i in self.open[-2:]):
+            self.begin(RUN, set(), self.elements[self.open[-1]].main)
 
     def handle_endtag(self, tag):
         if tag in self.hidden:
             while self.hidden.pop() != tag:
                 pass
             return
-        if self.hidden and (tag == "head" and self.elements[self.open[-1]].tag == "html"
+        if self.hidden and (tag == "head" and len(self.open) == 1
                             or any(self.elements[i].tag == tag for i in self.open[1:])):
             self.hidden.clear()
         if not self.hidden and tag not in HIDDEN and (tag == "a" or tag not in INLINE):
@@ -117,9 +129,13 @@ class Page(HTMLParser):
             at = next((k for k in range(len(self.open) - 1, 0, -1) if self.elements[self.open[k]].tag == tag), 0)
             if at:
                 del self.open[at:]
+            elif tag != "a" and self.elements[self.open[-1]].tag == RUN:
+                self.open.pop()
 
     def handle_data(self, data):
         if not self.hidden:
+            if not data.isspace():
+                self.begin_run()
             self.texts.append((self.open[-1], data))
 
     def features(self) -> np.ndarray:

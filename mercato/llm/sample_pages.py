@@ -42,6 +42,10 @@ def sample_page(rng: random.Random) -> str:
             "share": lambda: element(named("", "share", "social", "tags"), f"<ul>{links(rng.randint(1, 4))}</ul>"),
         }
 
+    def beside() -> str:
+        """Text outside the article that has no element of its own: labels, skip links, credits."""
+        return some(0.15, lambda: rng.choice([words(1, 3), words(1, 20), f"<a href='#'>{words(1, 4)}</a>", f"&copy; {words(1, 9)}"]))
+
     other = boilerplate()
     blocks = [f"<h1 data-main>{words(1, 12)}</h1>"] * (rng.random() < 0.8)
     for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 15])):
@@ -53,7 +57,8 @@ def sample_page(rng: random.Random) -> str:
             inner = "".join(f"<tr data-main><td data-main>{words(1, 3)}</td><td data-main>{words(1, 3)}</td></tr>" for _ in range(3))
         elif rng.random() < 0.15:
             inner += f" <a href='#' data-main>{words(1, 4)}</a> {words(1, 9)}"
-        blocks.append(f"<{tag} data-main>{inner}</{tag}>")
+        bare = tag == "p" and rng.random() < 0.06  # text of the article without an element of its own
+        blocks.append(f"{inner}<br><br>" if bare else f"<{tag} data-main>{inner}</{tag}>")
         if rng.random() < 0.12:
             blocks.append(other[rng.choice(["advert", "form", "side", "share", "notice"])]())
     if rng.random() < 0.25:
@@ -63,10 +68,11 @@ def sample_page(rng: random.Random) -> str:
     parts[0] = f"<{container} data-main>{parts[0]}</{container.split()[0]}>"
     after = [other["comments"]()] * (rng.random() < 0.35) + [other["side"]()] * (rng.random() < 0.4)
     inner = some(0.2, other["side"]) + parts[0] + "".join(after)
+    inner = beside() + inner + beside()
     if rng.random() < 0.5:
         wrapper = rng.choice(["main", "div", "div id='page'", "div class='wrapper'", "div class='container'"])
         inner = f"<{wrapper}>{inner}</{wrapper.split()[0]}>"
     top = [some(0.6, other["head"]), some(0.7, other["menu"]), some(0.3, other["notice"]), some(0.4, other["advert"]), some(0.2, other["form"])]
     rng.shuffle(top)
     end = [some(0.2, other["form"]), some(0.2, other["advert"]), some(0.8, other["foot"]), some(0.15, other["notice"])]
-    return f"<html><head><title>{words(1, 9)}</title></head><body>{''.join(top)}{inner}{''.join(end)}</body></html>"
+    return f"<html><head><title>{words(1, 9)}</title></head><body>{beside()}{''.join(top)}{beside()}{inner}{''.join(end)}{beside()}</body></html>"
