@@ -72,17 +72,16 @@ def best_rows(row: np.ndarray, score: np.ndarray, tie: np.ndarray, k: int) -> np
     return order[np.arange(len(row)) - np.searchsorted(row, row) < k]
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def scan(queries: np.ndarray, vectors: np.ndarray, k: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) numbers that may be among each query's ``k`` nearest.
 
     Blocks of columns are added one by one. A pair is given up once its partial
     distance, taken as a sample of the whole one, exceeds the query's limit
-    significantly. The limit is the greatest distance of the ``k`` that look best
-    so far. Blocks are added for all pairs at once while many are left, then for
+    significantly. That is the given ``limit``, or the greatest distance of the
+    ``k`` that look best so far. Blocks are added for all pairs at once while many are left, then for
     the pairs left only.
     """
     dim, columns, partial = queries.shape[1], 0, np.float32(0)
-    limit = np.full(len(queries), np.inf, np.float32)
 
     def bound() -> np.ndarray:
         slack = 1 if columns == dim else (1 + DEVIATIONS / np.sqrt(columns)) ** 2
@@ -116,10 +115,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     product in double precision). A row is not its own neighbour; ties go to the
     smaller id; with fewer other rows, all of them come back.
 
-    Every vector lies in the list of its nearest centre. A query probes the
-    nearest lists; how many follows from an audit, which compares some queries
-    with all vectors and widens the search until it finds what it should. Long
-    lists are cut into cells, so no task holds a whole one. Of equal vectors only
+    Every vector lies in the list of its nearest centre. A query probes its
+    nearest list first, and the other near lists then give only what is better than
+    that. How many lists it probes follows from an audit, which compares some
+    queries with all vectors and widens the search until it finds what it should.
+    Long lists are cut into cells, so no task holds a whole one. Of equal vectors only
     the ``k + 1`` smallest ids can be anyone's neighbours, so only these are
     searched.
 
@@ -177,55 +177,70 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     probes = int(np.quantile(needed, (1 + RECALL) / 2, method="higher")) if needed else 1
     true = set(zip(truth.column("query").to_pylist(), truth.column("id").to_pylist()))
 
+    # The nearest list gives each query a score to beat in the others.
+    found, done, upto = None, 0, 1
     while True:
-        found = materialise(spark, search(wanted, dealt, space, centres, probes, keep), "neighbours", "found")
-        got = found.filter(F.col("query").isin(numbers.tolist())).select("query", F.explode("near.id")).collect()
-        if probes >= lists or len(true & {tuple(r) for r in got}) >= RECALL * len(true):
-            break
-        probes = min(lists, 2 * probes)
+        if found is None:
+            met = search(wanted.withColumn("beat", F.lit(None).cast("double")), dealt, space, centres, done, upto, keep)
+        else:
+            last = F.when(F.size("near") == keep, F.element_at("near", -1)["score"])
+            asking = wanted.join(found.select("query", last.alias("beat")), "query", "left")
+            met = search(asking, dealt, space, centres, done, upto, keep).union(
+                found.select("query", F.inline("near")).select("query", "score", "id"))
+        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+        near = F.sort_array(F.collect_list(F.struct("place", "score", "id")))
+        found = materialise(spark, met.withColumn("place", place).filter(F.col("place") <= keep).groupBy("query").agg(near.alias("near")),
+                            "neighbours", "found")
+        done = upto
+        if done >= probes:
+            got = found.filter(F.col("query").isin(numbers.tolist())).select("query", F.explode("near.id")).collect()
+            if done >= lists or len(true & {tuple(r) for r in got}) >= RECALL * len(true):
+                break
+        upto = probes if done < probes else min(lists, 2 * done)
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("id")), 1, k)
     answers = askers.join(wanted, "v").select("id", "query").join(found, "query")
     return answers.select(F.col("id").alias("query_id"), F.posexplode(others).alias("rank", "near")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("near.id").alias(id_col), F.col("near.score").alias("score"))
 
 
-def search(wanted: DataFrame, dealt: DataFrame, space: Space, centres: np.ndarray, probes: int, keep: int) -> DataFrame:
-    """``query`` and ``near``, its ``keep`` nearest (score, id) in the ``probes`` nearest lists."""
+def search(asking: DataFrame, dealt: DataFrame, space: Space, centres: np.ndarray, first: int, last: int, keep: int) -> DataFrame:
+    """(``query``, ``score``, ``id``) of what may be among a query's ``keep`` nearest and has at
+    least the score to ``beat``, from its nearest lists number ``first`` to ``last``."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(distances(space.queries(matrix(batch.column(0))), centres), axis=1)[:, :probes]
-                yield pa.RecordBatch.from_arrays([*batch.columns, array_column(near.astype(np.int32))], ["v", "query", "lists"])
-
-    def meet(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        queries, vectors = matrix(asking.column("v")), matrix(listed.column("v"))
-        ids = listed.column("ids").combine_chunks()
-        first, counts = ids.flatten().to_numpy()[ids.offsets.to_numpy()[:-1]] if len(ids) else np.empty(0, int), ids.value_lengths().to_numpy()
-        parts = []
+                near = np.argsort(distances(space.queries(matrix(batch.column(0))), centres), axis=1)[:, first:last]
+                yield pa.RecordBatch.from_arrays([*batch.columns, array_column(near.astype(np.int32))], ["v", "query", "beat", "lists"])
+
+    def meet(asked: pa.Table, listed: pa.Table) -> pa.Table:
+        queries, vectors = matrix(asked.column("v")), matrix(listed.column("v"))
+        ids, parts = listed.column("ids").combine_chunks(), []
         if len(queries) and len(vectors):
-            turned, numbers = space.vectors(vectors), asking.column("query").to_numpy()
+            turned, numbers = space.vectors(vectors), asked.column("query").to_numpy()
+            smallest = ids.flatten().to_numpy()[ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()]
+            beat = asked.column("beat").fill_null(-np.inf).to_numpy()
+            limit = (2 - 2 * beat / (np.linalg.norm(queries, axis=1) * space.longest)).astype(np.float32)
             step = max(1, 4_000_000 // len(vectors))
             for at in range(0, len(queries), step):
-                q, v = scan(space.queries(queries[at:at + step]), turned, keep)
+                q, v = scan(space.queries(queries[at:at + step]), turned, keep, limit[at:at + step])
                 score = np.einsum("ij,ij->i", queries[at + q], vectors[v])
-                top = best_rows(q, score, first[v], keep)
+                better = score >= beat[at + q]
+                q, v, score = q[better], v[better], score[better]
+                top = best_rows(q, score, smallest[v], keep)
                 parts.append(pa.table({"query": numbers[at + q[top]], "score": score[top], "ids": ids.take(pa.array(v[top]))}))
         return pa.concat_tables(parts) if parts else pa.table(
             {"query": pa.array([], pa.int64()), "score": pa.array([], pa.float64()), "ids": pa.array([], ids.type)})
 
-    asking = wanted.select("v", "query").mapInArrow(probe, "v array<double>, query bigint, lists array<int>").select(
-        "v", "query", F.explode("lists").alias("list"))
+    probed = asking.select("v", "query", "beat").mapInArrow(probe, "v array<double>, query bigint, beat double, lists array<int>").select(
+        "v", "query", "beat", F.explode("lists").alias("list"))
     cells = dealt.groupBy("list").agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts")).join(
-        asking.groupBy("list").agg(F.ceil(F.count("*") / CELL_ROWS).alias("turns")), "list")
+        probed.groupBy("list").agg(F.ceil(F.count("*") / CELL_ROWS).alias("turns")), "list")
     cells = F.broadcast(cells)  # one row a list, so MOST_LISTS rows at most
     count = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     part, turn = F.pmod(F.xxhash64("v"), "parts"), F.pmod(F.xxhash64("query"), "turns")
-    asked = asking.join(cells, "list").select("list", "v", "query", turn.alias("turn"), count("parts").alias("part"))
+    asked = probed.join(cells, "list").select("list", "v", "query", "beat", turn.alias("turn"), count("parts").alias("part"))
     listed = dealt.join(cells, "list").select("list", "v", "ids", part.alias("part"), count("turns").alias("turn"))
     met = asked.groupBy("list", "part", "turn").cogroup(listed.groupBy("list", "part", "turn")).applyInArrow(
         meet, "query bigint, score double, ids array<bigint>")
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    best = met.select("query", "score", F.explode("ids").alias("id")).withColumn("place", place).filter(F.col("place") <= keep)
-    near = F.sort_array(F.collect_list(F.struct("place", "score", "id")))
-    return best.groupBy("query").agg(near.alias("near"))
+    return met.select("query", "score", F.explode("ids").alias("id"))
