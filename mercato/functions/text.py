@@ -81,9 +81,12 @@ PT_EN_TERMS = {
 
 
 def without_accents(text) -> Column:
-    """Lower-case text in Unicode's compatibility decomposition, its marks removed."""
+    """Lower-case text in Unicode's compatibility decomposition, its marks removed.
+
+    The decomposition can bring capitals back (™ becomes TM), so its result is lowered again.
+    """
     @F.pandas_udf("string")
     def decomposed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: unicodedata.normalize("NFKD", t), na_action="ignore")
 
-    return F.regexp_replace(decomposed(F.lower(text)), r"\p{M}", "")
+    return F.lower(F.regexp_replace(decomposed(F.lower(text)), r"\p{M}", ""))

@@ -35,16 +35,6 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORD
               .select(*df.columns))
 
 
-def latest_by_window(df: DataFrame, keys: Sequence[str],
-                     order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
-    """Same result as :func:`latest` through ``row_number``; kept to compare plans."""
-    from pyspark.sql import Window
-    keys, order = list(keys), [c for c in order if c not in keys]
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def not_deleted(df: DataFrame) -> DataFrame:
     """Drop soft-deleted rows (``is_deleted`` true)."""
     return df.filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
@@ -57,11 +47,6 @@ def current(df: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_OR
     return out if keep_deleted else not_deleted(out)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact-row distinct."""
-    return df.distinct()
-
-
 def top_value(df: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None,
               name: str | None = None) -> DataFrame:
     """Most frequent non-NULL ``value`` per ``keys``; ties go to the smallest value.

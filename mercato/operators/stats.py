@@ -47,7 +47,7 @@ def global_cumsum(df: DataFrame, order: Sequence[str], weight: str, name: str =
 
     # Written once, so that the totals below see the same partitioning as the rows.
     local = materialise(df.sparkSession, parts.mapInArrow(running, schema), "global_cumsum")
-    totals = local.groupBy("_pid").agg(F.max("_local").alias("_t"))
+    totals = local.groupBy("_pid").agg(F.sum(F.col(weight).cast("double")).alias("_t"))
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
     return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")

@@ -174,7 +174,6 @@ def rfm_rule_segments(spark: SparkSession, base: str) -> DataFrame:
                                        C.ratio("customers", "_all").alias("share"))
 
 
-# Quartile segments, first matching rule wins (r, f are the 1..4 scores).
 def activity_segment(r, f, m, q: int):
     """Segment from 1..q scores along two questions that call for different
     campaigns: did the person buy lately (upper half of recency), and is the

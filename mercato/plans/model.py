@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
-from mercato.operators.dedup import current, latest
+from mercato.operators.dedup import latest, not_deleted
 from mercato.sources.raw import KEYS, read_raw
 
 
+class LatestVersions(str):
+    """A folder whose tables hold the latest version of every key already, deleted ones included.
+
+    Jobs take it like any folder of raw tables, but don't deduplicate again.
+    """
+
+
 class Shop:
     """Raw and current marketplace tables of one folder."""
 
@@ -30,11 +37,11 @@ class Shop:
 
     def latest(self, name: str) -> DataFrame:
         """Latest version per key, deleted versions kept."""
-        return latest(self.raw(name), KEYS[name])
+        return self.raw(name) if isinstance(self.base, LatestVersions) else latest(self.raw(name), KEYS[name])
 
     def current(self, name: str) -> DataFrame:
         """Latest version per key, keys whose latest version is deleted dropped."""
-        return current(self.raw(name), KEYS[name])
+        return not_deleted(self.latest(name))
 
     # ---- current tables -------------------------------------------------
     @cached_property

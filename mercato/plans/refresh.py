@@ -2,19 +2,22 @@
 
 Every model is written to the run folder, read back and gated by its quality
 checks before anything downstream reads it; an error-severity failure stops
-the run. The run returns one report row per written model.
+the run. Every raw log is reduced to its latest versions once, and all gold models
+read those, except for the two that need another order or all versions. The run
+returns one report row per written model.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.quality import Check, any_null, gate, run_checks
 from mercato.plans import business, history, metrics, staging, warehouse
+from mercato.plans.model import LatestVersions, Shop
 from mercato.plans.quality import ORDER_STATUSES, PAYMENT_TYPES
 from mercato.session import run_dir
 from mercato.sources.raw import KEYS, RAW_TABLES, read_raw
@@ -61,52 +64,53 @@ def publish(spark: SparkSession, df: DataFrame, folder: str, name: str, keys: Se
 def nightly_full_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole chain from the raw tables in ``base``; one report row per model."""
     run = run_dir(spark, "nightly_full_refresh")
-    bronze, silver, gold = (os.path.join(run, d) for d in ("bronze", "stage", "gold"))
+    folders = {layer: os.path.join(run, layer) for layer in ("bronze", "current", "stage", "gold")}
     report: list[tuple[str, str, int, int, int]] = []
 
-    def step(layer: str, name: str, df: DataFrame, keys, extra=(), nullable=()):
-        out, rows = publish(spark, df, {"bronze": bronze, "stage": silver, "gold": gold}[layer], name, keys,
-                            extra, nullable)
+    def step(layer: str, name: str, df: DataFrame, keys, extra=(), nullable=(), model: str | None = None):
+        out, rows = publish(spark, df, folders[layer], name, keys, extra, nullable)
         n = out.count()
-        report.append((layer, name, n, len(rows), sum(1 for r in rows if not r["passed"])))
+        report.append((layer, model or name, n, len(rows), sum(1 for r in rows if not r["passed"])))
         return out
 
     # Land: copy every raw table with a lineage stamp, then reconcile counts.
     for t in RAW_TABLES:
         src = read_raw(spark, base, t)
-        landed = step("bronze", t, src.withColumn("_landed_at", F.current_timestamp()), None)
-        if landed.count() != src.count():
+        if step("bronze", t, src.withColumn("_landed_at", F.current_timestamp()), None).count() != src.count():
             raise AssertionError(f"landing of {t} lost or added rows")
 
-    def from_bronze(fn: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return fn(spark, bronze)
-
-    step("stage", "stg_orders", from_bronze(staging.stage_orders), ["order_id"])
-    step("stage", "stg_order_items", from_bronze(staging.stage_order_items), ["order_id", "order_item_id"],
-         nullable=["order_item_id"])
-    step("stage", "stg_order_payments", from_bronze(staging.stage_order_payments),
-         ["order_id", "payment_sequential"])
-    step("stage", "stg_reviews", from_bronze(staging.stage_reviews), ["review_id"])
-    step("stage", "stg_buyers", from_bronze(staging.stage_buyers), list(KEYS["buyers"]))
-    step("stage", "stg_products", from_bronze(staging.stage_products), ["product_id"])
-    step("gold", "dim_customers", from_bronze(warehouse.dim_customers), ["id"])
-    step("gold", "dim_products", from_bronze(warehouse.dim_products), ["product_id"])
-    step("gold", "dim_sellers", from_bronze(warehouse.dim_sellers), ["seller_id"])
-    step("gold", "dim_location", from_bronze(warehouse.dim_location), ["zip_code_prefix"],
+    # Latest versions of every keyed table, under the raw tables' names so that jobs find them; keyless
+    # and static tables are taken as they landed. For three tables these are the stage models.
+    staged = {"order_items": "stg_order_items", "order_payments": "stg_order_payments", "products": "stg_products"}
+    landed = Shop(spark, folders["bronze"])
+    for t in RAW_TABLES:
+        keys = KEYS[t] if t != "category_translation" else None
+        step("current", t, landed.latest(t) if keys else landed.raw(t), keys, nullable=["order_item_id"], model=staged.get(t))
+    versions = LatestVersions(folders["current"])
+
+    # These keep another version than the latest change: the latest purchase, answer or load.
+    stored_orders = step("stage", "stg_orders", staging.stage_orders(spark, folders["bronze"]), ["order_id"])
+    step("stage", "stg_reviews", staging.stage_reviews(spark, folders["bronze"]), ["review_id"])
+    step("stage", "stg_buyers", staging.stage_buyers(spark, folders["bronze"]), ["customer_id"])
+
+    step("gold", "dim_customers", warehouse.dim_customers(spark, versions), ["id"])
+    step("gold", "dim_products", warehouse.dim_products(spark, versions), ["product_id"])
+    step("gold", "dim_sellers", warehouse.dim_sellers(spark, versions), ["seller_id"])
+    step("gold", "dim_location", warehouse.dim_location(spark, versions), ["zip_code_prefix"],
          [Check("dim_location.lat_range", ~F.col("lat").between(-90, 90))])
-    step("gold", "dim_date", from_bronze(warehouse.dim_date), ["date_key"])
-    step("gold", "dim_reviews", history.review_history(read_raw(spark, bronze, "order_reviews")),
+    step("gold", "dim_date", warehouse.dim_date(spark, folders["bronze"]), ["date_key"])
+    step("gold", "dim_reviews", history.review_history(landed.raw("order_reviews")),
          ["review_id", "order_id", "valid_from"])
     fact_checks = [
         Check("fact_orders.accepted.order_status", ~F.col("order_status").isin(ORDER_STATUSES), "warn"),
         Check("fact_orders.accepted.payment_type", ~F.col("payment_type").isin(PAYMENT_TYPES), "warn"),
     ]
-    step("gold", "fact_orders", from_bronze(warehouse.build_fact_orders), ["id", "order_item_id"], fact_checks,
+    step("gold", "fact_orders", warehouse.build_fact_orders(spark, versions, orders=stored_orders), ["id", "order_item_id"], fact_checks,
          nullable=["order_item_id"])
-    step("gold", "fact_sales", from_bronze(warehouse.fact_sales), ["order_id", "order_item_id"],
+    step("gold", "fact_sales", warehouse.fact_sales(spark, versions), ["order_id", "order_item_id"],
          nullable=["order_item_id"])
-    step("gold", "mart_monthly_revenue", from_bronze(business.mart_monthly_revenue), ["month", "category"])
-    step("gold", "mart_customer_360", from_bronze(metrics.mart_customer_360), ["customer_unique_id"],
+    step("gold", "mart_monthly_revenue", business.mart_monthly_revenue(spark, versions), ["month", "category"])
+    step("gold", "mart_customer_360", metrics.mart_customer_360(spark, versions), ["customer_unique_id"],
          [Check("mart_customer_360.lifetime_value_non_negative", F.col("lifetime_value") < 0)])
     return spark.createDataFrame(report, "layer string, model string, rows bigint, checks int, failed_checks int")
 

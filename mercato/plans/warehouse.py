@@ -100,10 +100,11 @@ def dim_date(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- facts ------------------------------------------------------------------
-def _fact_inputs(shop: Shop):
-    """Orders by latest purchase (deleted kept, as staged); lines and payments
+def _fact_inputs(shop: Shop, orders: DataFrame | None = None):
+    """Orders by latest purchase (deleted kept, as staged) unless given; lines and payments
     by latest version; lines without item, product or seller id dropped."""
-    orders = latest(shop.raw("shop_orders"), ["order_id"], ["order_purchase_timestamp", *CHANGE_ORDER])
+    if orders is None:
+        orders = latest(shop.raw("shop_orders"), ["order_id"], ["order_purchase_timestamp", *CHANGE_ORDER])
     lines = (shop.latest("order_items")
                  .filter(F.col("order_item_id").isNotNull() & F.col("product_id").isNotNull()
                          & F.col("seller_id").isNotNull()))
@@ -127,11 +128,11 @@ def _fact_base(orders: DataFrame, lines: DataFrame, pay: DataFrame) -> DataFrame
                   .withColumn("freight_value", F.when(F.col("freight_value") >= 0, F.col("freight_value"))))
 
 
-def build_fact_orders(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def build_fact_orders(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF, orders: DataFrame | None = None) -> DataFrame:
     """Line-grain order fact with defaulted status, validated money, the
-    order's last payment and seven never-NULL quality flags as of ``as_of``."""
-    shop = Shop(spark, base)
-    orders, lines, payments = _fact_inputs(shop)
+    order's last payment and seven never-NULL quality flags as of ``as_of``.
+    ``orders`` are staged orders, if they are written already."""
+    orders, lines, payments = _fact_inputs(Shop(spark, base), orders)
     f = _fact_base(orders, lines, last_payment(payments)).withColumn(
         "payment_type", F.lower(F.coalesce("payment_type", F.lit("not_defined"))))
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")

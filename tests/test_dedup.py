@@ -1,8 +1,9 @@
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mercato.operators.dedup import current, latest, latest_by_window, top_value
+from mercato.operators.dedup import CHANGE_ORDER, current, latest, top_value
 
 T = dt.datetime
 
@@ -30,7 +31,8 @@ def test_latest_equals_row_number_form_and_is_idempotent(spark):
             for i in range(200)]
     df = spark.createDataFrame(data, "k string, updated_at timestamp, _sdc_sequence int, v string, is_deleted boolean")
     a = latest(df, ["k"])
-    b = latest_by_window(df, ["k"])
+    first = F.row_number().over(Window.partitionBy("k").orderBy(*[F.col(c).desc_nulls_last() for c in (*CHANGE_ORDER, "v", "is_deleted")]))
+    b = df.withColumn("place", first).filter("place = 1").drop("place")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert latest(a, ["k"]).exceptAll(a).count() == 0
 

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import business, history, metrics, ml, profile, quality, reports, staging, text, warehouse
+from mercato.plans import business, history, metrics, ml, model, profile, quality, reports, staging, text, warehouse
 from mercato.plans.refresh import fact_orders
+from mercato.sources.raw import KEYS
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +111,15 @@ def test_nightly_refresh_passes_its_gates_on_odd_tables(spark, odd):
     assert models["stg_order_items"].rows == staging.stage_order_items(spark, odd).count()
 
 
+@pytest.mark.parametrize("job", [warehouse.fact_sales, warehouse.dim_customers, warehouse.dim_products, warehouse.dim_sellers, business.mart_monthly_revenue])
+def test_jobs_read_latest_versions_like_raw_logs(spark, odd, tmp_path, job):
+    shop = model.Shop(spark, odd)
+    for table, keys in KEYS.items():
+        (shop.latest(table) if keys and table != "category_translation" else shop.raw(table)).write.parquet(f"{tmp_path}/{table}.parquet")
+    got, want = job(spark, model.LatestVersions(tmp_path)), job(spark, odd)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_missing_product_sizes_take_the_exact_median(spark, odd):
     sizes = list(staging.PRODUCT_RANGES)
     products = staging.Shop(spark, odd).products

@@ -44,7 +44,7 @@ def test_exact_quantiles_of_empty_and_single(spark):
 
 
 def test_global_rank_and_cumsum(spark):
-    data = [(i, (i * 37) % 101, float(i % 3)) for i in range(500)]
+    data = [(i, (i * 37) % 101, float(i % 3) - 1.5) for i in range(500)]
     df = spark.createDataFrame(data, "id int, v int, w double").repartition(5)
     ranked = {r.id: r.rank for r in global_rank(df, ["v", "id"], partitions=6).collect()}
     expect = {id_: pos + 1 for pos, (id_, _, _) in enumerate(sorted(data, key=lambda r: (r[1], r[0])))}

@@ -30,3 +30,9 @@ def test_bigrams_of_adjacent_tokens(spark):
     df = spark.createDataFrame([(["a1", "b2", "c3"],), (["x"],), ([],)], "t array<string>")
     got = [r.b for r in df.select(X.bigrams(F.col("t")).alias("b")).collect()]
     assert got == [["a1 b2", "b2 c3"], [], []]
+
+
+def test_compatibility_letters_come_out_in_lower_case(spark):
+    from mercato.functions.text import without_accents
+    texts = spark.createDataFrame([("Marca™ É №5",), (None,)], "t string").select(without_accents(F.col("t")))
+    assert [r[0] for r in texts.collect()] == ["marcatm e no5", None]
