@@ -399,3 +399,29 @@ def installment_uptake_by_value(spark: SparkSession, base: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("card_payments"), F.count_if(split).alias("installment_payments"),
                       F.avg(F.col("payment_installments").cast("double")).alias("mean_installments"))
                  .withColumn("installment_share", C.ratio("installment_payments", "card_payments")))
+
+
+def lane_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery lanes from seller state to customer state, to see where orders run late and why.
+
+    Delivered orders with a delivery and an estimate count once in every lane
+    that their lines use. Per lane: orders, late orders and their share, late
+    orders whose seller handed a line over after its shipping limit, and the
+    price of the late orders' lines. A missing state is 'unknown'.
+    """
+    shop = Shop(spark, base)
+    delivered = F.col("order_status") == "delivered"
+    orders = shop.orders.filter(delivered & F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull())
+    orders = orders.select("order_id", "customer_id", F.col("order_delivered_carrier_date").alias("handed_over"),
+                           (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"))
+    states = [F.coalesce(C.upper_trim(c), F.lit("unknown")).alias(c) for c in ("seller_state", "customer_state")]
+    # One row per order and lane first, so that orders are counted without collecting their ids.
+    per_order = (shop.items.join(orders, "order_id").join(shop.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+                     .join(shop.buyer_person.select("customer_id", "customer_state"), "customer_id", "left")
+                     .groupBy("order_id", "late", *states)
+                     .agg(F.sum("price").alias("price"), F.coalesce(F.max(F.col("handed_over") > F.col("shipping_limit_date")), F.lit(False)).alias("held")))
+    lanes = per_order.groupBy("seller_state", "customer_state").agg(
+        F.count("*").alias("orders"), F.count_if("late").alias("late_orders"), F.count_if(F.col("late") & F.col("held")).alias("late_handovers"),
+        F.coalesce(C.money_sum(F.when(F.col("late"), F.col("price"))), C.zero_money()).alias("late_revenue"))
+    return lanes.select("seller_state", "customer_state", "orders", "late_orders", C.ratio("late_orders", "orders").alias("late_rate"),
+                        "late_handovers", "late_revenue")
