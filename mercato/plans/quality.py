@@ -6,10 +6,12 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.functions.text import without_accents
+from mercato.operators.dedup import top_value
 from mercato.operators.quality import Check, any_null, coverage, run_checks, store_failures, unique_key_failures
 from mercato.plans.business import mart_monthly_revenue
 from mercato.plans.model import Shop
@@ -192,3 +194,36 @@ def gold_quality_report(spark: SparkSession, base: str) -> DataFrame:
     for df, of_table in checks:
         store_failures(df, of_table, failures)
     return reduce(DataFrame.unionByName, [coverage(df, of_table) for df, of_table in checks])
+
+
+def address_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers and sellers whose city or state contradicts their zip prefix, with the place to correct it to.
+
+    A prefix's place is the most frequent city and state among its distinct
+    points (ties: the smallest). Spellings that differ in case, accents or white
+    space only are the same city. A prefix without points contradicts nothing.
+    """
+    def plain_city(c: str) -> Column:
+        city = F.trim(F.regexp_replace(without_accents(F.col(c)), r"\s+", " "))
+        return F.when(city != "", city)
+
+    def plain_state(c: str) -> Column:
+        state = C.upper_trim(c)
+        return F.when(state != "", state)
+
+    shop = Shop(spark, base)
+    point = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"]
+    places = shop.raw("geolocation").select(*point).distinct().select(
+        F.col("geolocation_zip_code_prefix").alias("zip"), plain_city("geolocation_city").alias("zip_city"), plain_state("geolocation_state").alias("zip_state"))
+    cities, states = (top_value(places, ["zip"], c).select("zip", c) for c in ("zip_city", "zip_state"))
+
+    def parties(rows: DataFrame, party: str, key: str, prefix: str) -> DataFrame:
+        return rows.select(F.lit(party).alias("party"), F.col(key).alias("party_id"), F.col(f"{prefix}_zip_code_prefix").alias("zip"),
+                           F.col(f"{prefix}_city").alias("city"), F.col(f"{prefix}_state").alias("state"))
+
+    both = parties(shop.buyers, "buyer", "customer_id", "customer").unionByName(parties(shop.sellers, "seller", "seller_id", "seller"))
+    checked = (both.withColumn("own_city", plain_city("city")).join(cities, "zip", "left").join(states, "zip", "left")
+                   .withColumn("city_differs", F.col("zip_city").isNotNull() & ~F.col("own_city").eqNullSafe(F.col("zip_city")))
+                   .withColumn("state_differs", F.col("zip_state").isNotNull() & ~plain_state("state").eqNullSafe(F.col("zip_state"))))
+    return checked.filter("city_differs OR state_differs").select(
+        "party", "party_id", "city", "state", "zip_city", "zip_state", "city_differs", "state_differs")
