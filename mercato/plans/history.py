@@ -146,6 +146,18 @@ def order_snapshot(orders: DataFrame, lines: DataFrame, payments: DataFrame) ->
                     *[F.coalesce(F.col(c).cast("decimal(22,2)"), C.zero_money()).alias(c) for c in ("price_total", "payment_total")]))
 
 
+def line_movements(rows: DataFrame, keys, value: str, total: str, load: str) -> DataFrame:
+    """What each load adds to an order's number of current rows (``<total>_rows``) and to
+    their summed ``value`` (NULL as 0), taking back what replaced or deleted rows had added."""
+    def live(version: str, amount: Column) -> Column:
+        present = F.col(version).isNotNull() & ~F.coalesce(F.col(f"{version}.is_deleted"), F.lit(False))
+        return F.when(present, F.coalesce(amount, F.lit(0))).otherwise(0)
+
+    return current_over_runs(rows, keys, load).groupBy("order_id", load).agg(
+        F.sum(live("now", F.lit(1)) - live("before", F.lit(1))).alias(f"{total}_rows"),
+        F.sum(live("now", F.col(f"now.{value}")) - live("before", F.col(f"before.{value}"))).cast("decimal(22,2)").alias(total))
+
+
 def replay_order_snapshots(orders: DataFrame, lines: DataFrame, payments: DataFrame, load: str = "batch_name") -> DataFrame:
     """History of :func:`order_snapshot` over all loads, as if it were rebuilt and compared after each.
 
@@ -153,22 +165,12 @@ def replay_order_snapshots(orders: DataFrame, lines: DataFrame, payments: DataFr
     load's changes are reduced to differences per order, whose running sums give
     the fact after each of them, in one pass for all loads.
     """
-    def live(version: str, value: Column) -> Column:
-        present = F.col(version).isNotNull() & ~F.coalesce(F.col(f"{version}.is_deleted"), F.lit(False))
-        return F.when(present, F.coalesce(value, F.lit(0))).otherwise(0)
-
-    def moved(rows: DataFrame, keys, value: str, total: str) -> DataFrame:
-        changes = current_over_runs(rows, keys, load)
-        return changes.groupBy("order_id", load).agg(
-            F.sum(live("now", F.lit(1)) - live("before", F.lit(1))).alias(f"{total}_rows"),
-            F.sum(live("now", F.col(f"now.{value}")) - live("before", F.col(f"before.{value}"))).cast("decimal(22,2)").alias(total))
-
     own = current_over_runs(orders, KEYS["shop_orders"], load).select("order_id", load, F.struct(
         F.coalesce(C.lower_trim("now.order_status"), F.lit("unavailable")).alias("order_status"),
         F.col("now.order_delivered_customer_date").alias("delivered_at"),
         F.coalesce("now.is_deleted", F.lit(False)).alias("gone")).alias("own"))
-    events = (own.unionByName(moved(lines, KEYS["order_items"], "price", "price_total"), allowMissingColumns=True)
-                 .unionByName(moved(payments, KEYS["order_payments"], "payment_value", "payment_total"), allowMissingColumns=True)
+    events = (own.unionByName(line_movements(lines, KEYS["order_items"], "price", "price_total", load), allowMissingColumns=True)
+                 .unionByName(line_movements(payments, KEYS["order_payments"], "payment_value", "payment_total", load), allowMissingColumns=True)
                  .groupBy("order_id", load).agg(F.max("own").alias("own"), *[F.sum(c).alias(c) for c in ("price_total_rows", "price_total", "payment_total")]))
     in_order = Window.partitionBy("order_id").orderBy(load)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -189,3 +191,37 @@ def fact_order_history(spark: SparkSession, base: str) -> DataFrame:
     """History of the cleaned order fact over all loads; written as a table."""
     tables = [read_raw(spark, base, t) for t in ("shop_orders", "order_items", "order_payments")]
     return materialise(spark, replay_order_snapshots(*tables), "fact_order_history")
+
+
+def revenue_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of each purchase month as it stood at every later month end.
+
+    Late rows, corrections and deletions restate a month after it was reported.
+    Every order's changes are booked in the month they became known, against the
+    purchase month they concern, and running sums per purchase month give what a
+    report would have shown. All months come from one pass over the logs.
+    """
+    orders, lines = (read_raw(spark, base, t).withColumn("known_month", C.utc_month("_sdc_batched_at")) for t in ("shop_orders", "order_items"))
+    month = F.when(~F.coalesce(F.col("now.is_deleted"), F.lit(False)), C.utc_month("now.order_purchase_timestamp"))
+    own = current_over_runs(orders, KEYS["shop_orders"], "known_month").select("order_id", "known_month", F.struct(month.alias("month")).alias("own"))
+    events = (own.unionByName(line_movements(lines, KEYS["order_items"], "price", "gmv", "known_month"), allowMissingColumns=True)
+                 .groupBy("order_id", "known_month").agg(F.max("own").alias("own"), F.sum("gmv_rows").alias("n"), F.sum("gmv").alias("gmv")))
+    in_order = Window.partitionBy("order_id").orderBy("known_month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    state = F.struct(F.last("own", ignorenulls=True).over(so_far)["month"].alias("month"), F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("n"),
+                     F.coalesce(F.sum("gmv").over(so_far).cast("decimal(22,2)"), C.zero_money()).alias("gmv"))
+    moved = events.select("order_id", "known_month", state.alias("now")).withColumn("before", F.lag("now").over(in_order))
+    back = F.struct(F.col("before.month").alias("month"), (-F.col("before.n")).alias("n"), (-F.col("before.gmv")).cast("decimal(22,2)").alias("gmv"))
+    booked = (moved.select("known_month", F.inline(F.array("now", back))).filter("month IS NOT NULL")
+                   .groupBy(F.col("month").alias("purchase_month"), "known_month").agg(F.sum("n").alias("n"), F.sum("gmv").alias("gmv")))
+    # From here on there is a row per pair of months.
+    latest_month = orders.select("known_month").union(lines.select("known_month")).agg(F.max("known_month").alias("last"))
+    spans = C.with_scalars(booked.groupBy("purchase_month").agg(F.min("known_month").alias("first")), latest_month)
+    grid = spans.select("purchase_month", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("known_month"))
+    by_month = Window.partitionBy("purchase_month").orderBy("known_month")
+    running = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    shown = (grid.join(booked, ["purchase_month", "known_month"], "left")
+                 .select("purchase_month", "known_month", F.coalesce(F.sum("n").over(running), F.lit(0)).cast("bigint").alias("line_count"),
+                         F.coalesce(F.sum("gmv").over(running).cast("decimal(22,2)"), C.zero_money()).alias("gmv"))
+                 .withColumn("begun", F.max(F.col("line_count") > 0).over(running)).filter("begun").drop("begun"))
+    return shown.withColumn("restated", (F.col("gmv") - F.lag("gmv").over(by_month)).cast("decimal(22,2)"))
