@@ -26,20 +26,38 @@ def if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def rarest_pairs(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """For every window of every item the places and words of its two rarest
-    words in the training text: ``item, p1, t1, p2, t2``."""
-    ranked = (items.select("item", F.posexplode("words").alias("p", "term"))
+def phrase_segments(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """Stretches of the items' words that are searched as one: ``words, t1, o1, t2, o2, spare, ids``.
+
+    Neighbouring windows with the same two rarest words in the training text form a
+    segment. ``t1`` and ``t2`` are these words, ``o1`` and ``o2`` their places in it. The next
+    two rarest words form ``spare`` segments in the same way: they find the windows in
+    which one of the first two was changed. Equal segments are searched once, however often
+    they occur in one item or in many.
+    """
+    ranked = (items.select("item", "ids", F.posexplode("words").alias("p", "term"))
                    .join(counts, "term", "left")
-                   .groupBy("item").agg(F.sort_array(F.collect_list(
+                   .groupBy("item", "ids").agg(F.sort_array(F.collect_list(
                        F.struct("p", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all")))
     starts = F.sequence(F.lit(0), F.greatest(F.size("all") - window, F.lit(0)))
-    rarest = F.transform(starts, lambda s: F.slice(F.array_sort(F.transform(
-        F.slice("all", s + 1, F.lit(window)), lambda w: F.struct(w["n"].alias("n"), w["p"].alias("p"), w["term"].alias("t")))), 1, 2))
-    pair = F.col("pair")
-    return (ranked.select("item", F.explode(F.array_distinct(rarest)).alias("pair"))
-                  .select("item", pair[0]["p"].alias("p1"), pair[0]["t"].alias("t1"),
-                          F.element_at(pair, -1)["p"].alias("p2"), F.element_at(pair, -1)["t"].alias("t2")).distinct())
+
+    def with_pairs(s: Column) -> Column:
+        words = F.slice("all", s + 1, F.lit(window))
+        rarest = F.array_sort(F.transform(words, lambda w: F.struct(w["n"], w["p"], w["term"])))
+        pairs = F.filter(F.array(F.slice(rarest, 1, 2), F.slice(rarest, 3, 2)), lambda pair: F.size(pair) > 0)
+        return F.transform(pairs, lambda pair, i: F.struct(
+            s.alias("start"), F.transform(words, lambda w: w["term"]).alias("words"), (i > 0).alias("spare"),
+            pair[0]["p"].alias("p1"), F.element_at(pair, -1)["p"].alias("p2")))
+
+    same_pair = (ranked.select("item", "ids", F.explode(F.flatten(F.transform(starts, with_pairs))).alias("w"))
+                       .groupBy("item", "ids", "w.spare", "w.p1", "w.p2")
+                       .agg(F.sort_array(F.collect_list(F.struct("w.start", "w.words"))).alias("windows")))
+    added = F.transform(F.slice("windows", F.lit(2), F.size("windows")), lambda w: F.element_at(w["words"], -1))
+    first = F.col("windows")[0]
+    segments = same_pair.select("ids", "spare", F.concat(first["words"], added).alias("words"),
+                                (F.col("p1") - first["start"]).alias("o1"), (F.col("p2") - first["start"]).alias("o2"))
+    return (segments.groupBy("words", "spare", "o1", "o2").agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
+                    .select("*", F.col("words")[F.col("o1")].alias("t1"), F.col("words")[F.col("o2")].alias("t2")))
 
 
 def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: float = 0.8,
@@ -52,16 +70,19 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
 
     - ``n_words``: words of the document;
     - ``phrases``: (start, end, items) of every exact occurrence;
-    - ``near_phrases``: the same for windows that hold their two rarest words in
-      place and agree in at least ``near`` of all words, but not in all.
+    - ``near_phrases``: the same for windows that agree in at least ``near`` of all words,
+      but not in all. Those with one changed word are all found; with more, the two
+      rarest words or the next two must be in place.
 
     Columns of these names in ``docs`` are replaced.
 
     The index stores a posting (word, document, place) for every occurrence of
-    the words that are among the two rarest of some window. The postings of the
-    rarest word, moved by its place in the item, give the places where the item
-    could begin. They are intersected with the moved postings of the second
-    word, and what is left is compared word by word.
+    the words that are among the four rarest of some window. The postings of the
+    rarest word, moved by its place in its segment (see :func:`phrase_segments`), give the
+    places where the segment could begin. They are intersected with the moved postings of
+    the second word, and only the segment's own windows are then compared word by word.
+    So a word that a document or an item repeats thousands of times costs no more than others.
+    A phrase that lies in several segments can be listed more than once.
 
     NULL and blank texts have no words and match nothing. Repeated rows each get
     their matches, and items with equal words are searched once. Items without
@@ -75,44 +96,46 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
     terms = materialise(spark, items.select(F.explode("words").alias("term")).distinct(), "phrases", "terms")
     counts = keyed.select(F.explode(words_of(F.col("text"))).alias("term")).join(if_small(terms), "term").groupBy("term").agg(
         F.count("*").alias("n"))
-    pairs = materialise(spark, rarest_pairs(items, counts, window), "phrases", "pairs")
-    indexed = materialise(spark, pairs.select(F.explode(F.array("t1", "t2")).alias("term")).distinct(), "phrases", "indexed")
+    segments = materialise(spark, phrase_segments(items, counts, window).withColumn("segment", F.monotonically_increasing_id()),
+                           "phrases", "segments")
+    indexed = materialise(spark, segments.select(F.explode(F.array("t1", "t2")).alias("term")).distinct(), "phrases", "indexed")
     postings = materialise(spark, keyed.select("doc", F.posexplode(words_of(F.col("text"))).alias("at", "term"))
                            .join(if_small(indexed), "term"), "phrases", "postings")
 
-    second = materialise(spark, pairs.select("item", "p2", F.col("t2").alias("term")).distinct(), "phrases", "second")
-    begins = postings.join(if_small(pairs.withColumnRenamed("t1", "term")), "term").select(
-        "doc", "item", (F.col("at") - F.col("p1")).alias("begin"), "p2").distinct()
-    agreed = postings.join(if_small(second), "term").select(
-        "doc", "item", (F.col("at") - F.col("p2")).alias("begin"), "p2")
-    places = (begins.join(agreed, ["doc", "item", "begin", "p2"], "left_semi").select("doc", "item", "begin").distinct()
-                    .join(if_small(items), "item")
-                    .groupBy("doc").agg(F.collect_list(F.struct("begin", "words", "ids")).alias("places")))
-
-    def agreement(place: Column, s: Column) -> Column:
-        same = F.zip_with(F.slice("doc_words", place["begin"] + s + 1, F.lit(window)),
+    def begins(term: str, offset: str) -> DataFrame:
+        moved = segments.select("segment", F.col(term).alias("term"), F.col(offset).alias("offset"))
+        return postings.join(if_small(moved), "term").select("doc", "segment", (F.col("at") - F.col("offset")).alias("begin"))
+
+    places = (begins("t1", "o1").join(begins("t2", "o2"), ["doc", "segment", "begin"], "left_semi")
+              .groupBy("doc", "segment").agg(F.collect_set("begin").alias("begins"))
+              .join(if_small(segments.select("segment", "words", "spare", "ids")), "segment")
+              .groupBy("doc").agg(F.collect_list(F.struct("begins", "words", "spare", "ids")).alias("places")))
+
+    def agreement(place: Column, begin: Column, s: Column) -> Column:
+        same = F.zip_with(F.slice("doc_words", begin + s + 1, F.lit(window)),
                           F.slice(place["words"], s + 1, F.lit(window)), lambda a, b: a.eqNullSafe(b))
         return F.size(F.filter(same, lambda x: x))
 
-    def windows(place: Column) -> Column:
+    def windows(place: Column, begin: Column) -> Column:
         length = F.least(F.size(place["words"]), F.lit(window))
         starts = F.filter(F.sequence(F.lit(0), F.size(place["words"]) - length),
-                          lambda s: (place["begin"] + s >= 0) & (place["begin"] + s + length <= F.size("doc_words")))
+                          lambda s: (begin + s >= 0) & (begin + s + length <= F.size("doc_words")))
         return F.transform(starts, lambda s: F.struct(
-            (place["begin"] + s).alias("start"), (place["begin"] + s + length).alias("end"), place["ids"].alias("items"),
-            (agreement(place, s) / length).alias("share")))
+            (begin + s).alias("start"), (begin + s + length).alias("end"), place["ids"].alias("items"), place["spare"].alias("spare"),
+            (agreement(place, begin, s) / length).alias("share")))
 
     found = (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_col, text_col).alias("doc"))
                  .join(places, "doc", "left")
                  .withColumn("doc_words", words_of(F.col("row")[text_col]))
-                 .withColumn("windows", F.flatten(F.transform("places", windows))))
+                 .withColumn("windows", F.flatten(F.transform(
+                     "places", lambda place: F.flatten(F.transform(place["begins"], lambda begin: windows(place, begin)))))))
 
     def matched(test) -> Column:
         hits = F.transform(F.filter("windows", test), lambda w: F.struct(w["start"], w["end"], w["items"]))
         return F.coalesce(hits, F.array().cast("array<struct<start:int,end:int,items:array<" + item_type + ">>>"))
 
     item_type = benchmark.schema[item_col].dataType.simpleString()
-    new = {"n_words": F.size("doc_words").cast("long"), "phrases": matched(lambda w: w["share"] == 1),
+    new = {"n_words": F.size("doc_words").cast("long"), "phrases": matched(lambda w: (w["share"] == 1) & ~w["spare"]),
            "near_phrases": matched(lambda w: (w["share"] >= near) & (w["share"] < 1))}
     return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new],
                         *[v.alias(k) for k, v in new.items()])

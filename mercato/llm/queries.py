@@ -66,7 +66,7 @@ def benchmark_phrases(spark: SparkSession, base: str) -> DataFrame:
     n_hit = covered_words(F.col("phrases")).cast("long")
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
-                        F.size("near_phrases").cast("long").alias("n_near"))
+                        F.size(F.array_distinct("near_phrases.start")).cast("long").alias("n_near"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
