@@ -15,6 +15,10 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 500_000
 
 
+# A posting keeps hashes of the words at these distances.
+AROUND = (-2, -1, 1, 2)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for NULL."""
     lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
@@ -60,6 +64,17 @@ def phrase_segments(items: DataFrame, counts: DataFrame, window: int) -> DataFra
                     .select("*", F.col("words")[F.col("o1")].alias("t1"), F.col("words")[F.col("o2")].alias("t2")))
 
 
+def positions(texts: DataFrame) -> DataFrame:
+    """Every word of ``texts`` (doc, text) with its place and hashes of the words around it."""
+    shifted = [F.concat(F.array_repeat(F.lit(None).cast("int"), -k), "hashes") if k < 0
+               else F.slice("hashes", F.lit(k + 1), F.size("hashes")) for k in AROUND]
+    return (texts.select("doc", words_of(F.col("text")).alias("words"))
+                 .withColumn("hashes", F.transform("words", lambda w: F.hash(w)))
+                 .select("doc", F.posexplode(F.arrays_zip("words", *[c.alias(f"near{i}") for i, c in enumerate(shifted)])).alias("at", "w"))
+                 .select("doc", "at", F.col("w")["words"].alias("term"), *[F.col("w")[f"near{i}"].alias(f"near{i}") for i in range(len(AROUND))])
+                 .filter(F.col("term").isNotNull()))
+
+
 def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: float = 0.8,
                  id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -72,15 +87,17 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
     - ``phrases``: (start, end, items) of every exact occurrence;
     - ``near_phrases``: the same for windows that agree in at least ``near`` of all words,
       but not in all. Those with one changed word are all found; with more, the two
-      rarest words or the next two must be in place.
+      rarest words or the next two must be in place, and a word near each of them.
 
     Columns of these names in ``docs`` are replaced.
 
     The index stores a posting (word, document, place) for every occurrence of
     the words that are among the four rarest of some window. The postings of the
     rarest word, moved by its place in its segment (see :func:`phrase_segments`), give the
-    places where the segment could begin. They are intersected with the moved postings of
-    the second word, and only the segment's own windows are then compared word by word.
+    places where the segment could begin. Those with none of the four words around it in
+    place are left out at once: a window with one changed word has at least one of them.
+    The rest are intersected with the moved postings of the second word, and only the
+    segment's own windows are then compared word by word.
     So a word that a document or an item repeats thousands of times costs no more than others.
     A phrase that lies in several segments can be listed more than once.
 
@@ -99,12 +116,17 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
     segments = materialise(spark, phrase_segments(items, counts, window).withColumn("segment", F.monotonically_increasing_id()),
                            "phrases", "segments")
     indexed = materialise(spark, segments.select(F.explode(F.array("t1", "t2")).alias("term")).distinct(), "phrases", "indexed")
-    postings = materialise(spark, keyed.select("doc", F.posexplode(words_of(F.col("text"))).alias("at", "term"))
+    postings = materialise(spark, positions(keyed)
                            .join(if_small(indexed), "term"), "phrases", "postings")
 
     def begins(term: str, offset: str) -> DataFrame:
-        moved = segments.select("segment", F.col(term).alias("term"), F.col(offset).alias("offset"))
-        return postings.join(if_small(moved), "term").select("doc", "segment", (F.col("at") - F.col("offset")).alias("begin"))
+        around = [F.get("words", F.col(offset) + k) for k in AROUND]
+        moved = segments.select("segment", F.col(term).alias("term"), F.col(offset).alias("offset"), (F.size("words") == 1).alias("agrees"),
+                                *[F.when(w.isNotNull(), F.hash(w)).alias(f"own{i}") for i, w in enumerate(around)])
+        agrees = F.col("agrees")
+        for i in range(len(AROUND)):
+            agrees = agrees | F.col(f"near{i}").eqNullSafe(F.col(f"own{i}"))
+        return postings.join(if_small(moved), "term").filter(agrees).select("doc", "segment", (F.col("at") - F.col("offset")).alias("begin"))
 
     places = (begins("t1", "o1").join(begins("t2", "o2"), ["doc", "segment", "begin"], "left_semi")
               .groupBy("doc", "segment").agg(F.collect_set("begin").alias("begins"))
