@@ -65,14 +65,13 @@ def phrase_segments(items: DataFrame, counts: DataFrame, window: int) -> DataFra
 
 
 def positions(texts: DataFrame) -> DataFrame:
-    """Every word of ``texts`` (doc, text) with its place and hashes of the words around it."""
-    shifted = [F.concat(F.array_repeat(F.lit(None).cast("int"), -k), "hashes") if k < 0
-               else F.slice("hashes", F.lit(k + 1), F.size("hashes")) for k in AROUND]
+    """Every word of ``texts`` (doc, text) with its place and the words around it."""
+    near = [f"near{i}" for i in range(len(AROUND))]
+    shifted = [F.concat(F.array_repeat(F.lit(None).cast("string"), -k), "words") if k < 0
+               else F.slice("words", F.lit(k + 1), F.size("words")) for k in AROUND]
     return (texts.select("doc", words_of(F.col("text")).alias("words"))
-                 .withColumn("hashes", F.transform("words", lambda w: F.hash(w)))
-                 .select("doc", F.posexplode(F.arrays_zip("words", *[c.alias(f"near{i}") for i, c in enumerate(shifted)])).alias("at", "w"))
-                 .select("doc", "at", F.col("w")["words"].alias("term"), *[F.col("w")[f"near{i}"].alias(f"near{i}") for i in range(len(AROUND))])
-                 .filter(F.col("term").isNotNull()))
+                 .select("doc", F.posexplode(F.arrays_zip("words", *[c.alias(n) for c, n in zip(shifted, near)])).alias("at", "w"))
+                 .select("doc", "at", F.col("w")["words"].alias("term"), *[F.col("w")[n].alias(n) for n in near]))
 
 
 def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: float = 0.8,
@@ -117,15 +116,16 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10, near:
                            "phrases", "segments")
     indexed = materialise(spark, segments.select(F.explode(F.array("t1", "t2")).alias("term")).distinct(), "phrases", "indexed")
     postings = materialise(spark, positions(keyed)
-                           .join(if_small(indexed), "term"), "phrases", "postings")
+                           .join(if_small(indexed), "term")
+                           .select("doc", "at", "term", *[F.hash(f"near{i}").alias(f"near{i}") for i in range(len(AROUND))]), "phrases", "postings")
 
     def begins(term: str, offset: str) -> DataFrame:
         around = [F.get("words", F.col(offset) + k) for k in AROUND]
         moved = segments.select("segment", F.col(term).alias("term"), F.col(offset).alias("offset"), (F.size("words") == 1).alias("agrees"),
-                                *[F.when(w.isNotNull(), F.hash(w)).alias(f"own{i}") for i, w in enumerate(around)])
+                                *[F.hash(w).alias(f"own{i}") for i, w in enumerate(around)])
         agrees = F.col("agrees")
         for i in range(len(AROUND)):
-            agrees = agrees | F.col(f"near{i}").eqNullSafe(F.col(f"own{i}"))
+            agrees = agrees | (F.col(f"near{i}") == F.col(f"own{i}"))
         return postings.join(if_small(moved), "term").filter(agrees).select("doc", "segment", (F.col("at") - F.col("offset")).alias("begin"))
 
     places = (begins("t1", "o1").join(begins("t2", "o2"), ["doc", "segment", "begin"], "left_semi")
