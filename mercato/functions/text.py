@@ -40,17 +40,17 @@ def tokens(text) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     raw = F.regexp_extract_all(F.lower(F.coalesce(t, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     stripped = F.transform(raw, lambda w: F.translate(w, ACCENTED, PLAIN))
-    stop = F.array(*[F.lit(w) for w in stopwords()])
-    return F.filter(stripped, lambda w: ~F.array_contains(stop, w))
+    return F.filter(stripped, lambda w: ~w.isin(stopwords()))
 
 
 def bigrams(tok: Column) -> Column:
     """Adjacent token pairs 'a b' of a token array."""
-    n = F.size(tok)
-    return F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
-                                      lambda i: F.concat(F.element_at(tok, i), F.lit(" "),
-                                                         F.element_at(tok, i + 1)))
-                  ).otherwise(F.array().cast("array<string>"))
+    def pairs(t: Column) -> Column:
+        n = F.greatest(F.size(t) - 1, F.lit(0))
+        return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    # As the element of an array, the tokens are worked out once and not for every pair.
+    return F.transform(F.array(F.coalesce(tok, F.array().cast("array<string>"))), pairs)[0]
 
 
 # Portuguese review terms (accent-stripped, as tokens come out) and English

@@ -32,6 +32,10 @@ def test_bigrams_of_adjacent_tokens(spark):
     assert got == [["a1 b2", "b2 c3"], [], []]
 
 
+def test_tokens_are_worked_out_once_for_all_pairs():
+    assert str(X.bigrams(X.tokens("t"))).count("regexp_extract_all") == 1
+
+
 def test_compatibility_letters_come_out_in_lower_case(spark):
     from mercato.functions.text import without_accents
     texts = spark.createDataFrame([("Marca™ É №5",), (None,)], "t string").select(without_accents(F.col("t")))
