@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from mercato.llm import html_text
 from mercato.llm.byte_bpe import PATTERN, decode_documents, encode_documents
 from mercato.llm.dom import Page
-from mercato.llm.language_model import score_texts
+from mercato.llm.language_model import WordCode, score_texts
 from mercato.llm.lines import drop_shared_lines
 from mercato.llm.phrases import covered_words, find_phrases
 from mercato.llm.quality import quality_selection
@@ -187,3 +187,21 @@ def test_long_unseen_words_cost_what_their_spelling_costs(spark):
     rows = {r.doc_id: r for r in score_texts(table, training=F.col("doc_id") == 1).collect()}
     assert rows[2].bits_per_byte > 3.9  # each letter is one of 16
     assert rows[3].score < 1.9 * rows[2].score
+
+
+def test_a_known_word_is_likelier_after_the_word_it_follows(spark):
+    # Made-up texts in which one word always follows another.
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(rng.permutation(["red fox", "old owl", "big bear", "shy deer", "wet frog", "sly cat"]))) for i in range(400)]
+    rows += [(1000, "wet frog shy deer red fox"), (1001, "frog wet deer shy fox red")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in score_texts(table, training=F.col("doc_id") < 1000).collect()}
+    assert abs(scores[1000].base_score - scores[1001].base_score) < 1e-9
+    assert scores[1000].score > scores[1001].score + 3
+
+
+def test_word_codes_are_free_of_prefixes():
+    code = WordCode([40, 9, 9, 5, 2, 1, 1, 30])
+    codes = [format(c, f"0{n}b") for c, n in zip(code.code, code.size)]
+    assert not any(i != k and b.startswith(a) for i, a in enumerate(codes) for k, b in enumerate(codes))
+    assert WordCode([7]).size.tolist() == [0]
