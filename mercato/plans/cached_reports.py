@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from mercato.operators.dedup import current
 from mercato.sources.raw import KEYS, SCHEMAS
@@ -18,11 +19,14 @@ REPORTS = {
 }
 # A review that was given for two orders counts for both.
 REPORT_KEYS = KEYS | {"order_reviews": ("review_id", "order_id")}
+# Not read: they come last when versions are compared, so they only decide between rows that are equal in all other columns.
+UNREAD = ("created_at", "source_file", "batch_name", "_sdc_batched_at")
 
 
 def dashboard_results(spark: SparkSession, path: str) -> StoredResults:
     """Stored results over the current rows of landed raw tables."""
     def read(name: str, folders: Sequence[str]) -> DataFrame:
-        landed = spark.read.schema(SCHEMAS[name]).parquet(*folders) if folders else spark.createDataFrame([], SCHEMAS[name])
+        schema = T.StructType([field for field in SCHEMAS[name] if field.name not in UNREAD])
+        landed = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
         return current(landed, REPORT_KEYS[name])
     return StoredResults(spark, path, read)

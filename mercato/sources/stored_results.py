@@ -10,14 +10,13 @@ from __future__ import annotations
 import hashlib
 import json
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mercato.session import stored_versions
+from mercato.session import storage, stored_versions
 
 
 @dataclass(frozen=True)
@@ -34,16 +33,25 @@ class Answer:
     from_cache: bool
 
 
+def listed_files(fs, path) -> Iterator[tuple[str, int, int]]:
+    """Name, size and time of every file in ``path`` and below, without hidden ones."""
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")) and "=" not in name:
+            continue
+        if status.isDirectory():
+            yield from listed_files(fs, status.getPath())
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def input_version(spark: SparkSession, folders: Sequence[str]) -> str:
     """A text that changes when a file in ``folders`` is added, removed or written anew.
 
-    Spark lists the files without opening them and adds up their hashes.
+    Files are listed, not opened, and no Spark job is needed for it.
     """
-    if not folders:
-        return "no files"
-    files = spark.read.format("binaryFile").load(list(folders)).select(
-        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("hash"), "length")
-    return "{} files, {} bytes, {}".format(*files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.sum("hash")).first())
+    files = sorted(file for folder in folders for path, fs in [storage(spark, folder)] for file in listed_files(fs, path))
+    return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
 
 @dataclass(frozen=True)
@@ -72,5 +80,6 @@ class StoredResults:
         if fresh and not forced:
             return Answer(self.spark.read.parquet(f"{self.path}/{key}/{fresh[-1]}"), True)
         tables = {name: self.read(name, folders[name]) for name in report.tables}
-        self.spark.sql(report.sql, **tables).write.parquet(f"{self.path}/{key}/{asked}")
-        return Answer(self.spark.read.parquet(f"{self.path}/{key}/{asked}"), False)
+        result = self.spark.sql(report.sql, **tables)
+        result.write.parquet(f"{self.path}/{key}/{asked}")
+        return Answer(self.spark.read.schema(result.schema).parquet(f"{self.path}/{key}/{asked}"), False)

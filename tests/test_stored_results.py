@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from mercato.sources.stored_results import Report, StoredResults
+from mercato.sources.stored_results import Report, StoredResults, input_version
 
 TOTAL = Report("SELECT sum(id) AS total FROM {numbers}", ["numbers"])
 
@@ -41,3 +41,18 @@ def test_results_expire(spark, tmp_path):
     assert ask(store(spark, tmp_path), folder) == (6, False)
     assert ask(store(spark, tmp_path, max_age=timedelta(0)), folder) == (6, False)
     assert ask(store(spark, tmp_path), folder) == (6, True)
+
+
+def test_input_is_compared_without_a_job(spark, tmp_path):
+    folder, context = str(tmp_path / "numbers"), spark.sparkContext
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(folder)
+    context.setJobGroup("versions", "compare input")
+    try:
+        before = input_version(spark, [folder])
+        (tmp_path / "numbers" / "_draft").write_text("hidden")
+        assert input_version(spark, [folder]) == before
+        (tmp_path / "numbers" / "part=1" / "more").write_text("new")
+        assert input_version(spark, [folder]) != before
+        assert not context.statusTracker().getJobIdsForGroup("versions")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
