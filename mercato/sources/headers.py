@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.session import storage
-from mercato.sources.csv_landing import read_csv
+from mercato.sources.csv_records import read_records
 
 FILES = "file string, reordered boolean, missing array<string>, unknown array<string>"
 
@@ -65,7 +65,7 @@ def read_by_header(spark: SparkSession, found: Mapping[str, Sequence[str]], colu
     alike = defaultdict(list)
     for file, names in found.items():
         alike[tuple(names)].append(file)
-    parts = [read_csv(spark, files, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    parts = [read_records(spark, files, names)
              .select(*[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in columns])
              for names, files in alike.items()]
     text = T.StructType([T.StructField(c, T.StringType()) for c in columns])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from mercato.sources.csv_records import read_records
 from mercato.sources.headers import compare_headers, header, load_by_header
 
 COLUMNS = ["id", "city", "note"]
@@ -39,3 +40,16 @@ def test_a_repeated_name_is_refused(spark, tmp_path):
 
 def test_unknown_columns_in_between_are_no_new_order(spark):
     assert compare_headers(spark, {"f": ["id", "x", "note"]}, COLUMNS).first()[1:] == (False, ["city"], ["x"])
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_file_is_read_in_parts_wherever_they_begin(spark, tmp_path, end):
+    rows = [(str(i), ["Rio", "S\u00e3o \"P\"", "a,\"\n\",\"b", "x\n\n" * 9, '",\n"', "1,\n2,\r\n3"][i % 6], "" if i % 4 else "\n") for i in range(60)]
+    lines = [",".join('"{}"'.format(v.replace('"', '""')) for v in row) for row in rows] + ['60,5" pipe,\\N', "", '61,,"z"']
+    write(tmp_path, "a.csv", "")
+    (tmp_path / "a.csv").write_bytes(end.join(["\ufeff\"id\",\"city\",\"note\"", *lines]).encode())
+    expected = sorted([*rows, ("60", '5" pipe', None), ("61", None, "z")])
+    for size in (50, 333, 10**6):
+        found = read_records(spark, [str(tmp_path / "a.csv")], COLUMNS, part_bytes=size)
+        assert sorted(map(tuple, found.collect())) == expected
+    assert read_records(spark, [str(tmp_path / "a.csv")], COLUMNS, part_bytes=50).rdd.getNumPartitions() > 20
