@@ -3,16 +3,18 @@
 import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from mercato.llm import html_text
+from mercato.llm import html_text, token_files
 from mercato.llm.byte_bpe import PATTERN, decode_documents, encode_documents
 from mercato.llm.dom import Page
 from mercato.llm.language_model import WordCode, score_texts
@@ -112,6 +114,29 @@ def test_token_files_hold_all_ids_in_order(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_words_are_looked_up_without_the_marks_around_them():
+    texts = ["word, word; 12% word", None, "", "l\u00e0 l\u00e0. don't\n\n end\u2003 \u00d7 x"]
+    chunks, starts = token_files.split_chunks(pa.array(texts).fill_null("").slice(0))
+    assert chunks.to_pylist() == ["word", ",", " word", ";", " 12", "%", " word",
+                                  "l\u00e0", " l\u00e0", ".", " don", "'t", "\n\n end\u2003 \u00d7", " x"]
+    assert starts.tolist() == [0, 7, 7, 7, 14]
+    assert token_files.split_chunks(pa.array(["ab c", "d e"]).slice(1))[0].to_pylist() == ["d", " e"]
+
+
+def test_token_ids_equal_the_library_for_mixed_scripts_and_when_words_are_forgotten(monkeypatch):
+    # Texts are strung together at random for the test.
+    parts = [*"abZ  \n\n\t\r'.,*-57", *"\u00e9\u00d7\u00df\u024f\u0250\u0301\xa0\x85\u3000\u2003\u2028\u1680\u200b\u6f22\u0436\u00b2\u0663\u201d\x00\x1c\U0001f600",
+             "'s", "'re", "<|endoftext|>", " the", "ing", "\r\n"]
+    draw, file = random.Random(5), os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    monkeypatch.setattr(token_files, "REMEMBERED", 20_000)
+    monkeypatch.setattr(token_files, "WORDS", 100)
+    encode, library = token_files.encoder.__wrapped__(file), Tokenizer.from_file(file)
+    library.encode_special_tokens = True
+    for _ in range(6):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
+        assert encode(pa.array(texts)).to_pylist() == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_scores_follow_the_training_texts(docs):
     rows = {r.doc_id: r for r in score_texts(docs, training=F.col("doc_id") != 1).collect()}
     assert len(rows) == len(ODD_TEXTS) and rows[4].n_tokens == 1
